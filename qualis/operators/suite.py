@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qualis.functions import rules as R
-from qualis.functions.ids import result_id, result_id_text
+from qualis.functions.ids import result_id
 from qualis.functions.text import col, text_columns
-from qualis.session import unused_name
+from qualis.session import cut_lineage, unused_name
 
 # Copies of one distinct row regenerated by one task before the rest are spread out.
 COPY_CHUNK = 100_000
@@ -112,6 +112,7 @@ class Suite:
         self.needs_distinct = any(c.kind in ("key", "records") for c in self.checks)
         self._distinct = None
         self._metrics = None
+        self._labelled = None
 
     # ------------------------------------------------------------------ measuring
     def distinct_rows(self) -> DataFrame:
@@ -127,6 +128,14 @@ class Suite:
         self._metrics = None
         return self
 
+    def materialise(self) -> DataFrame:
+        """Checkpoint the labelled distinct rows once; later outputs all read from them."""
+        if self._labelled is None:
+            labelled = cut_lineage(self.labelled_rows())
+            self.use_distinct_rows(labelled.drop("failed_rules_info"))
+            self._labelled = labelled
+        return self._labelled
+
     def _key_columns(self) -> list[str]:
         keys = []
         for c in self.checks:
@@ -266,6 +275,8 @@ class Suite:
     # ------------------------------------------------------------------ labelling
     def labelled_rows(self) -> DataFrame:
         """Distinct rows with copies ``self.n`` and sorted distinct labels ``failed_rules_info``."""
+        if self._labelled is not None:
+            return self._labelled
         d = self.distinct_rows()
         gates = [i for i, c in enumerate(self.checks) if c.kind == "gated"]
         frame = d

@@ -67,7 +67,7 @@ def active_bindings(config: Config, entity_id: int) -> DataFrame:
 def entity_paths(entities: DataFrame, bindings: DataFrame) -> DataFrame:
     """Per entity named by a binding: one configured ``file_path`` and its format."""
     ids = bindings.select("entity_id").distinct()
-    paths = entities.groupBy("entity_id").agg(F.first("file_path", ignorenulls=False).alias("file_path"))
+    paths = entities.groupBy("entity_id").agg(F.min("file_path").alias("file_path"))
     p = F.col("file_path")
     ext = F.lower(F.regexp_extract(p, r"\.([^.]*)$", 1))
     fmt = F.when(p.isNull() | (F.trim(p) == "") | ~p.contains("."), F.lit(None)).otherwise(ext)
