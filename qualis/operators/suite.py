@@ -333,6 +333,30 @@ class Suite:
         return replicate(lab.select(*[col(c) for c in self.columns], keep.alias(self.n)),
                          self.n, self.columns)
 
+    def flag_rows(self, flag: str = "__failing") -> DataFrame:
+        """Every input row (repeats kept) with ``flag`` true when it fails a row-level check.
+
+        Only row and gated checks are used; a gated check fails NULL rows only when it has a
+        violation somewhere in the input, read from the one-row aggregate.
+        """
+        local = [(i, c) for i, c in enumerate(self.checks) if c.kind in ("row", "gated")]
+        if not local:
+            return self.data.withColumn(flag, F.lit(False))
+        gates = [i for i, c in local if c.kind == "gated"]
+        frame = self.data
+        if gates:
+            counts = self.data.agg(*[F.count_if(self.checks[i].fails).alias(f"__g{i}")
+                                     for i in gates])
+            frame = frame.crossJoin(F.broadcast(counts))
+        fails = []
+        for i, c in local:
+            if c.kind == "row":
+                fails.append(c.fails)
+            else:
+                fails.append(c.fails | (_null_part(c) & (F.col(f"__g{i}") > 0)))
+        failing = reduce(lambda a, b: a | b, fails)
+        return frame.select(*[col(c) for c in self.columns], failing.alias(flag))
+
     def failing_rows(self, check: R.Check) -> DataFrame:
         """The failing rows of one check as its rule defines them (input columns only)."""
         cols = [col(c) for c in self.columns]
