@@ -100,22 +100,32 @@ def column_stats(df: DataFrame) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*structs)))
 
 
+def _value_hashes(df: DataFrame) -> DataFrame:
+    """``(i, h)``: column index and 64-bit hash of each non-NULL value, one row per cell."""
+    cells = [F.struct(F.lit(i).alias("i"),
+                      F.when(col(c).isNotNull(), F.xxhash64(col(c))).alias("h"))
+             for i, c in enumerate(df.columns)]
+    return df.select(F.explode(F.array(*cells)).alias("__p")).select("__p.i", "__p.h")
+
+
 def approx_distinct(df: DataFrame) -> DataFrame:
     """Estimated distinct non-NULL values per column; small estimates are made exact.
 
-    Pass one is a HyperLogLog++ sketch per column.  Columns estimated at or below
-    :data:`EXACT_BELOW` values are then counted exactly in one more aggregate, whose hash
-    tables hold at most a few thousand keys per column.
+    Cells are unpivoted to ``(column, value hash)`` and one HyperLogLog++ sketch is kept per
+    column group, so each task holds one small sketch per column whatever the column count.
+    Columns estimated at or below :data:`EXACT_BELOW` values are then counted exactly on their
+    hashes in a second aggregate whose state is small by construction.
     """
     names = df.columns
-    est = df.agg(*[F.approx_count_distinct(col(c), DISTINCT_RSD).alias(f"__a{i}")
-                   for i, c in enumerate(names)]).first()
-    small = [i for i, c in enumerate(names) if est[f"__a{i}"] <= EXACT_BELOW]
+    cells = _value_hashes(df)
+    est = {r.i: r.n for r in cells.groupBy("i").agg(
+        F.approx_count_distinct("h", DISTINCT_RSD).alias("n")).collect()}
+    small = [i for i in range(len(names)) if est.get(i, 0) <= EXACT_BELOW]
     exact = {}
     if small:
-        row = df.agg(*[F.count_distinct(col(names[i])).alias(f"__e{i}") for i in small]).first()
-        exact = {i: row[f"__e{i}"] for i in small}
-    rows = [(c, int(exact.get(i, est[f"__a{i}"]))) for i, c in enumerate(names)]
+        exact = {r.i: r.n for r in cells.where(F.col("i").isin(small) & F.col("h").isNotNull())
+                 .distinct().groupBy("i").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = [(c, int(exact.get(i, est.get(i, 0)))) for i, c in enumerate(names)]
     return df.sparkSession.createDataFrame(rows, "column_name string, approx_distinct bigint")
 
 
