@@ -3,7 +3,8 @@
 * NULL counts of every column: one aggregate.
 * Surplus copies: one grouping on every column (partial aggregation collapses repeated rows
   before the shuffle), then a global sum.
-* Exact column statistics: one aggregate holding every column's counts and distinct count.
+* Exact column statistics: one aggregate for counts and lengths, one single-column grouping
+  per column for distinct counts.
 * Approximate distinct counts: one HyperLogLog++ pass; columns whose estimate is small are
   then counted exactly in a second pass whose state is small by construction.
 * Quantiles: one ``percentile_approx`` pass per column set, rank error 1/10000.
@@ -78,26 +79,46 @@ def column_type(spark: SparkSession, df: DataFrame, table_name: str, column: str
         "passed boolean")
 
 
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """``column_name, distinct_count``: exact distinct non-NULL values of every column.
+
+    Each column is counted by its own grouping over a one-column projection (Parquet reads only
+    that column), so no row is copied once per column as multi-column distinct aggregates do;
+    the branches run as one job.  NaN counts as one value.
+    """
+    frames = [df.select(col(c).alias("__v")).where(F.col("__v").isNotNull()).distinct()
+              .agg(F.count(F.lit(1)).alias("distinct_count"))
+              .select(F.lit(c).alias("column_name"), "distinct_count")
+              for c in df.columns]
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
 def column_stats(df: DataFrame) -> DataFrame:
-    """Exact per-column counts, blanks, distinct values and text lengths in one aggregate."""
+    """Exact per-column counts, blanks, distinct values and text lengths.
+
+    Counts, blanks and lengths of every column come from one aggregate; distinct counts from
+    :func:`distinct_counts`.
+    """
     aggs, structs = [], []
     for i, f in enumerate(df.schema.fields):
         c = col(f.name)
         text = isinstance(f.dataType, T.StringType)
-        aggs += [F.count(c).alias(f"__nn{i}"), F.count_if(c.isNull()).alias(f"__nu{i}"),
-                 F.count_distinct(c).alias(f"__d{i}")]
+        aggs += [F.count(c).alias(f"__nn{i}"), F.count_if(c.isNull()).alias(f"__nu{i}")]
         if text:
             aggs += [F.count_if(F.trim(c) == "").alias(f"__b{i}"),
                      F.min(F.length(c)).alias(f"__lo{i}"), F.max(F.length(c)).alias(f"__hi{i}")]
         structs.append(F.struct(
+            F.lit(i).alias("__i"),
             F.lit(f.name).alias("column_name"),
             F.col(f"__nn{i}").cast("long").alias("non_null_count"),
             F.col(f"__nu{i}").cast("long").alias("null_count"),
             (F.col(f"__b{i}") if text else F.lit(None)).cast("long").alias("blank_count"),
-            F.col(f"__d{i}").cast("long").alias("distinct_count"),
             (F.col(f"__lo{i}") if text else F.lit(None)).cast("int").alias("min_length"),
             (F.col(f"__hi{i}") if text else F.lit(None)).cast("int").alias("max_length")))
-    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+    counts = df.agg(*aggs).select(F.inline(F.array(*structs)))
+    return counts.join(distinct_counts(df), "column_name").select(
+        "column_name", "non_null_count", "null_count", "blank_count",
+        F.col("distinct_count").cast("long"), "min_length", "max_length")
 
 
 def _value_hashes(df: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ scan; a truncated text parses to NULL and is reported as unusable instead of fai
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CONTRACT_SCHEMA = (
@@ -63,40 +63,49 @@ def unusable_contracts(docs: DataFrame) -> DataFrame:
 
 
 def _document_contract(entries: DataFrame) -> DataFrame:
-    """Per usable document, the entry for its own table (or its only entry)."""
-    per_doc = entries.where(F.size("columns") > 0).groupBy("doc_id").agg(
-        F.first("doc_table").alias("doc_table"), F.first("received_at").alias("received_at"),
-        F.count(F.lit(1)).alias("__keys"),
-        F.max(F.when(F.trim(F.col("key")) == F.col("doc_table"), F.col("key"))).alias("__own"),
-        F.first("key").alias("__any"))
-    return per_doc.where((F.col("__own").isNotNull()) | (F.col("__keys") == 1)).select(
-        "doc_id", "doc_table", "received_at", F.coalesce("__own", "__any").alias("key"))
+    """Per usable document, the entry for its own table (or its only entry), with columns.
+
+    The per-document window spans the top-level keys of one document, a handful of rows.
+    """
+    usable = entries.where(F.size("columns") > 0)
+    per_doc = Window.partitionBy("doc_id")
+    own = F.trim(F.col("key")) == F.col("doc_table")
+    ranked = usable.select(
+        "*", F.count(F.lit(1)).over(per_doc).alias("__keys"),
+        F.max(F.when(own, F.col("key"))).over(per_doc).alias("__own"))
+    return ranked.where(
+        (F.col("key") == F.col("__own")) | (F.col("__own").isNull() & (F.col("__keys") == 1))
+    ).select("doc_id", "doc_table", "received_at", "key", "columns")
+
+
+def _latest(docs: DataFrame) -> DataFrame:
+    """Per trimmed table name, the newest usable document (ties: larger doc_id)."""
+    own = _document_contract(_entries(docs))
+    latest = own.groupBy(F.col("doc_table").alias("table_name")).agg(
+        F.max(F.struct("received_at", "doc_id", "key", "columns")).alias("__l"))
+    return latest.select("table_name", "__l.*")
 
 
 def latest_versions(docs: DataFrame) -> DataFrame:
     """Current contract per table: the usable document received last (ties: larger doc_id)."""
-    entries = _entries(docs)
-    own = _document_contract(entries)
-    sizes = entries.select("doc_id", "key", F.size("columns").alias("column_count"))
-    latest = own.groupBy(F.col("doc_table").alias("table_name")).agg(
-        F.max(F.struct("received_at", "doc_id", "key")).alias("__l"))
-    return (latest.select("table_name", F.col("__l.doc_id").alias("doc_id"),
-                          F.col("__l.received_at").alias("received_at"),
-                          F.col("__l.key").alias("key"))
-            .join(sizes, ["doc_id", "key"])
-            .select("table_name", F.col("doc_id").cast("int"), "received_at",
-                    F.col("column_count").cast("int")))
+    return _latest(docs).select("table_name", F.col("doc_id").cast("int"), "received_at",
+                                F.size("columns").cast("int").alias("column_count"))
 
 
 def current_columns(docs: DataFrame) -> DataFrame:
     """Declared columns of each table's current contract, named by the trimmed table name."""
-    latest = latest_versions(docs)
-    cols = contract_columns(docs)
-    own = _document_contract(_entries(docs)).select("doc_id", F.col("key").alias("table_name"))
-    return (cols.join(own, ["doc_id", "table_name"])
-            .join(latest.select("doc_id", F.col("table_name").alias("__t")), "doc_id")
-            .select(F.col("__t").alias("table_name"),
-                    *[c for c in COLUMN_FIELDS if c not in ("table_name",)]))
+    c = F.col("__c")
+    return _latest(docs).select("table_name", "doc_id",
+                                F.posexplode("columns").alias("__p", "__c")).select(
+        "table_name", F.col("doc_id").cast("int"),
+        (F.col("__p") + 1).cast("int").alias("ordinal"),
+        c["name"].alias("column_name"), c["type"].alias("data_type"),
+        c["nullable"].alias("nullable"),
+        F.coalesce(c["primary_key"], F.lit(False)).alias("primary_key"),
+        F.coalesce(c["foreign_key"], F.lit(False)).alias("foreign_key"),
+        c["references"]["table"].alias("ref_table"),
+        c["references"]["column"].alias("ref_column"),
+        c["default_value"].alias("default_value"))
 
 
 # Reference SQL (DuckDB): declared columns of usable documents.
