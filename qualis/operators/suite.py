@@ -1,12 +1,13 @@
 """Evaluate a suite of resolved checks on one DataFrame.
 
 Measuring
-    All row rules are counted in **one aggregate**.  When the suite holds a key rule or the
-    duplicate-records rule, the input is first grouped on every column once, giving each
-    distinct row and its number of copies ``n``; every count is then a weighted sum over that
-    distinct-row frame, and key statistics are one partial aggregation of ``(key, n)`` per key
-    column.  Grouping is algebraic, so a key or a row that holds a third of the table is
-    collapsed map-side before the shuffle and never lands whole in one task.
+    All row rules are counted in **one aggregate** over the input (a column-pruned scan).
+    Repeated key values are counted by one partial aggregation of the key column alone.  When
+    the suite holds a key rule or the duplicate-records rule, the input is grouped on every
+    column **once**, giving each distinct row and its number of copies ``n``; the failing
+    distinct rows of the uniqueness rules are counted on that labelled frame.  Grouping is
+    algebraic, so a key or a row that holds a third of the table is collapsed map-side before
+    the shuffle and never lands whole in one task.
 
 Labelling
     Each distinct row receives the sorted, distinct list of labels of the rules it breaks.  The
@@ -88,12 +89,6 @@ class RunContext:
                 f"/day={t.day}/entity_id={self.entity_id}")
 
 
-def _weighted_count(pred: Column, weight: Column | None) -> Column:
-    if weight is None:
-        return F.count_if(pred)
-    return F.coalesce(F.sum(F.when(pred, weight)), F.lit(0)).cast("long")
-
-
 class Suite:
     """A suite of checks over ``data``; every method returns a lazy DataFrame."""
 
@@ -122,18 +117,11 @@ class Suite:
                 F.count(F.lit(1)).alias(self.n))
         return self._distinct
 
-    def use_distinct_rows(self, frame: DataFrame) -> "Suite":
-        """Reuse an already materialised distinct-row frame (e.g. a checkpoint)."""
-        self._distinct = frame
-        self._metrics = None
-        return self
-
     def materialise(self) -> DataFrame:
         """Checkpoint the labelled distinct rows once; later outputs all read from them."""
         if self._labelled is None:
-            labelled = cut_lineage(self.labelled_rows())
-            self.use_distinct_rows(labelled.drop("failed_rules_info"))
-            self._labelled = labelled
+            self._labelled = cut_lineage(self.labelled_rows())
+            self._metrics = None
         return self._labelled
 
     def _key_columns(self) -> list[str]:
@@ -149,63 +137,66 @@ class Suite:
     def _z(self, i):
         return f"__z{i}"
 
+    def row_metrics(self) -> DataFrame:
+        """One row over the input: ``__total``, and per row or gated check its violations
+        ``__v<i>`` (and NULL rows ``__z<i>`` for gated checks).  One column-pruned scan."""
+        aggs = [F.count(F.lit(1)).cast("long").alias("__total")]
+        for i, c in enumerate(self.checks):
+            if c.kind in ("row", "gated"):
+                aggs.append(F.count_if(c.fails).alias(self._v(i)))
+            if c.kind == "gated":
+                aggs.append(F.count_if(_null_part(c)).alias(self._z(i)))
+        return self.data.agg(*aggs)
+
+    def _key_counts(self, key: str) -> DataFrame:
+        """Rows per value of ``key`` (``__k``, ``__kn``): a partial aggregation of keys only."""
+        return self.data.groupBy(col(key).alias("__k")).agg(F.count(F.lit(1)).alias("__kn"))
+
     def metrics(self) -> DataFrame:
-        """One row: ``__total`` and per check ``__v<i>`` (violations), ``__f<i>`` (failing rows)."""
+        """One row: ``__total`` and per check ``__v<i>`` (violations), ``__f<i>`` (failing rows).
+
+        Row rules are counted on the input, repeated values on per-key counts of the input, and
+        the failing distinct rows of the uniqueness rules on the labelled distinct rows, so the
+        whole-row grouping is derived once.
+        """
         if self._metrics is not None:
             return self._metrics
-        if self.needs_distinct:
-            base, weight = self.distinct_rows(), F.col(self.n)
-        else:
-            base, weight = self.data, None
-        aggs = [(F.count(F.lit(1)) if weight is None else F.coalesce(F.sum(weight), F.lit(0)))
-                .cast("long").alias("__total")]
-        for i, c in enumerate(self.checks):
-            if c.kind == "row":
-                aggs.append(_weighted_count(c.fails, weight).alias(self._v(i)))
-            elif c.kind == "gated":
-                aggs.append(_weighted_count(c.fails, weight).alias(self._v(i)))
-                aggs.append(_weighted_count(_null_part(c), weight).alias(self._z(i)))
-            elif c.kind == "records":
-                aggs.append(F.count_if(F.col(self.n) > 1).alias(self._v(i)))
-        frame = base.agg(*aggs)
-        for j, key in enumerate(self._key_columns()):
-            stats = self._key_stats(key)
-            kn, kd, k = F.col("__kn"), F.col("__kd"), F.col("__k")
-            frame = frame.crossJoin(F.broadcast(stats.agg(
-                F.coalesce(F.sum(F.when((kn > 1) | k.isNull(), kd)), F.lit(0)).cast("long")
-                .alias(f"__pk{j}"),
-                F.count_if(kn > 1).alias(f"__dv{j}"),
-                F.coalesce(F.sum(F.when((kn > 1) & k.isNotNull(), kd)), F.lit(0)).cast("long")
-                .alias(f"__df{j}"),
-                F.coalesce(F.sum(F.when((kn > 1) & k.isNotNull(), kd)), F.lit(0)).cast("long")
-                .alias(f"__pkd{j}"),
-                F.coalesce(F.sum(F.when(k.isNull(), kd)), F.lit(0)).cast("long")
-                .alias(f"__pkn{j}"),
-            )))
-        cols = [F.col("__total")]
+        frame = self.row_metrics()
         keys = self._key_columns()
+        for j, key in enumerate(keys):
+            frame = frame.crossJoin(F.broadcast(self._key_counts(key).agg(
+                F.count_if(F.col("__kn") > 1).alias(f"__dv{j}"))))
+        uniq = [(i, c) for i, c in enumerate(self.checks) if c.kind in ("key", "records")]
+        if uniq:
+            aggs = []
+            for i, c in uniq:
+                flag = F.col(f"__c{i}")
+                aggs.append(F.count_if(flag).alias(f"__u{i}"))
+                if c.binding.rule_name == R.PRIMARY_KEY_CHECK:
+                    aggs.append(F.count_if(flag & col(c.key).isNotNull()).alias(f"__pd{i}"))
+                    aggs.append(F.count_if(flag & col(c.key).isNull()).alias(f"__pn{i}"))
+            frame = frame.crossJoin(F.broadcast(self.labelled_rows().agg(*aggs)))
+        cols = [F.col("__total")]
         for i, c in enumerate(self.checks):
-            if c.kind in ("row", "records"):
+            if c.kind == "row":
                 v = F.col(self._v(i))
                 cols += [v, v.alias(f"__f{i}")]
             elif c.kind == "gated":
                 v = F.col(self._v(i))
                 cols += [v, (v + F.when(v > 0, F.col(self._z(i))).otherwise(0)).alias(f"__f{i}")]
+            elif c.kind == "records":
+                u = F.col(f"__u{i}")
+                cols += [u.alias(self._v(i)), u.alias(f"__f{i}")]
+            elif c.binding.rule_name == R.PRIMARY_KEY_CHECK:
+                u = F.col(f"__u{i}")
+                cols += [u.alias(self._v(i)), u.alias(f"__f{i}"),
+                         F.col(f"__pd{i}").alias(f"__d{i}"), F.col(f"__pn{i}").alias(f"__n{i}")]
             else:
                 j = keys.index(c.key)
-                if c.binding.rule_name == R.PRIMARY_KEY_CHECK:
-                    cols += [F.col(f"__pk{j}").alias(self._v(i)), F.col(f"__pk{j}").alias(f"__f{i}"),
-                             F.col(f"__pkd{j}").alias(f"__d{i}"), F.col(f"__pkn{j}").alias(f"__u{i}")]
-                else:
-                    cols += [F.col(f"__dv{j}").alias(self._v(i)), F.col(f"__df{j}").alias(f"__f{i}")]
+                cols += [F.col(f"__dv{j}").alias(self._v(i)), F.col(f"__u{i}").alias(f"__f{i}")]
         self._metrics = frame.select(*cols)
         return self._metrics
 
-    def _key_stats(self, key: str) -> DataFrame:
-        """Per key value: copies ``__kn`` (rows) and ``__kd`` (distinct rows)."""
-        return self.distinct_rows().groupBy(col(key).alias("__k")).agg(
-            F.sum(self.n).alias("__kn"), F.count(F.lit(1)).alias("__kd"))
-
     # ------------------------------------------------------------------ results
     def results(self) -> DataFrame:
         """One result row per evaluated binding, in the results-table schema."""
@@ -229,7 +220,7 @@ class Suite:
                 f.alias("failed_records_count"),
                 v.alias("violation_count"),
                 _message(c, v, F.col(f"__d{i}") if c.binding.rule_name == R.PRIMARY_KEY_CHECK
-                         else None, F.col(f"__u{i}") if c.binding.rule_name == R.PRIMARY_KEY_CHECK
+                         else None, F.col(f"__n{i}") if c.binding.rule_name == R.PRIMARY_KEY_CHECK
                          else None).alias("message"),
             ))
         rows = self.metrics().select(F.inline(F.array(*structs)))
@@ -274,24 +265,24 @@ class Suite:
 
     # ------------------------------------------------------------------ labelling
     def labelled_rows(self) -> DataFrame:
-        """Distinct rows with copies ``self.n`` and sorted distinct labels ``failed_rules_info``."""
+        """Distinct rows with copies ``self.n``, sorted distinct labels ``failed_rules_info``
+        and, for uniqueness checks, their failing flags ``__c<i>``."""
         if self._labelled is not None:
             return self._labelled
-        d = self.distinct_rows()
+        frame = self.distinct_rows()
         gates = [i for i, c in enumerate(self.checks) if c.kind == "gated"]
-        frame = d
         if gates:
-            frame = frame.crossJoin(F.broadcast(self.metrics().select(
+            frame = frame.crossJoin(F.broadcast(self.row_metrics().select(
                 *[(F.col(self._v(i)) > 0).alias(f"__g{i}") for i in gates])))
         flags = {}
         for j, key in enumerate(self._key_columns()):
             flag = f"__o{j}"
-            offending = (self._key_stats(key)
+            offending = (self._key_counts(key)
                          .where((F.col("__kn") > 1) & F.col("__k").isNotNull())
                          .select(F.col("__k").alias(f"__ok{j}"), F.lit(True).alias(flag)))
             frame = frame.join(offending, col(key) == F.col(f"__ok{j}"), "left").drop(f"__ok{j}")
             flags[key] = F.coalesce(F.col(flag), F.lit(False))
-        labels = []
+        labels, kept = [], []
         for i, c in enumerate(self.checks):
             if c.kind == "row":
                 fail = c.fails
@@ -304,10 +295,12 @@ class Suite:
             else:
                 fail = flags[c.key]
             labels.append(F.when(fail, F.lit(c.binding.label)))
+            if c.kind in ("key", "records"):
+                kept.append(fail.alias(f"__c{i}"))
         info = (F.array_sort(F.array_distinct(F.array_compact(F.array(*labels))))
                 if labels else F.array().cast("array<string>"))
         return frame.select(*[col(c) for c in self.columns], F.col(self.n),
-                            info.alias("failed_rules_info"))
+                            info.alias("failed_rules_info"), *kept)
 
     def invalid_records(self, as_text: bool = True) -> DataFrame:
         """One row per distinct failing record with its labels; columns as text by default."""
@@ -367,10 +360,7 @@ class Suite:
             gate = self.data.agg(F.count_if(check.fails).alias("__g"))
             return (self.data.crossJoin(F.broadcast(gate))
                     .where(check.fails | (_null_part(check) & (F.col("__g") > 0))).select(*cols))
-        label = check.binding.label
-        return (self.labelled_rows()
-                .where(F.array_contains("failed_rules_info", F.lit(label))).select(*cols)) \
-            if i >= 0 else None
+        return self.labelled_rows().where(F.col(f"__c{i}")).select(*cols)
 
 
 def _null_part(check: R.Check) -> Column:
