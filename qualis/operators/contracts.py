@@ -188,47 +188,87 @@ def foreign_key(spark: SparkSession, contracts: Contracts, tables: dict[str, Dat
     return _union(frames, spark, schema)
 
 
+def _table_checks(spark: SparkSession, contracts: Contracts, t: str, df: DataFrame,
+                  with_foreign_keys: bool, tables: dict[str, DataFrame]) -> DataFrame:
+    """One wide row for table ``t``: ``__rows``, the violations of each table check
+    (``__types``, ``__nulls``, ``__keys``; NULL when the contract lacks what the check needs)
+    and, optionally, ``__fk_failed`` (foreign keys that fail or cannot run).
+
+    Row count and not-null counts come from one aggregate over the table; key repeats from one
+    partial aggregation of the key column.
+    """
+    declared = contracts.columns(t)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    actual = {n: short_type(d) for n, d in types.items()}
+    typed = any(d.data_type is not None for d in declared)
+    type_failures = sum(1 for d in declared if d.data_type is None or d.data_type != actual.get(d.name))
+    has_nullable = any(d.nullable is not None for d in declared)
+    required = [d.name for d in declared if d.nullable is False]
+    present = [c for c in dict.fromkeys(required) if c in types]
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    aggs += [F.count_if(_blank_or_null(col(c), types[c])).alias(f"__nb{i}")
+             for i, c in enumerate(present)]
+    wide = df.agg(*aggs)
+    nulls = reduce(lambda a, b: a + b, [F.col(f"__nb{i}") for i in range(len(present))],
+                   F.lit(0).cast("long"))
+    key = contracts.key_column(t)
+    if key is not None and key in types:
+        repeats = (df.groupBy(col(key).alias("__k")).agg(F.count(F.lit(1)).alias("__c"))
+                   .where(F.col("__c") >= 2).agg(F.count(F.lit(1)).alias("__keys")))
+        wide = wide.crossJoin(F.broadcast(repeats))
+        keys = F.col("__keys")
+    else:
+        keys = F.lit(None).cast("long") if key is None else F.lit(0).cast("long")
+    cols = [F.col("__rows"),
+            (F.lit(type_failures) if typed else F.lit(None)).cast("long").alias("__types"),
+            (nulls if has_nullable else F.lit(None)).cast("long").alias("__nulls"),
+            keys.cast("long").alias("__keys")]
+    if with_foreign_keys:
+        failed = F.lit(0)
+        for i, d in enumerate(contracts.foreign_keys(t)):
+            parent = tables.get(d.ref_table)
+            if parent is not None and d.ref_column in parent.columns and d.name in types:
+                counts = orphans(df, d.name, parent, d.ref_column).select(
+                    F.col("orphan_rows").alias(f"__o{i}"))
+                wide = wide.crossJoin(F.broadcast(counts))
+                failed = failed + F.when(F.col(f"__o{i}") == 0, 0).otherwise(1)
+            else:
+                failed = failed + F.lit(1)
+        cols.append(failed.cast("long").alias("__fk_failed"))
+    return wide.select(F.lit(t).alias("table_name"), *cols)
+
+
 def table_report(spark: SparkSession, contracts: Contracts, tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: non_empty first; when it has rows, also column_types, not_null, primary_key."""
-    present = _present(contracts, tables)
-    ne = non_empty(spark, contracts, {t: tables[t] for t in present})
-    rows = [ne.select("table_name", F.lit("non_empty").alias("check"),
-                      F.when(F.col("has_rows"), 0).otherwise(1).cast("long").alias("violations"))]
-    typed = {t for t in present if any(d.data_type is not None for d in contracts.columns(t))}
-    with_nullable = {t for t in present if any(d.nullable is not None for d in contracts.columns(t))}
-    keyed = {t for t in present if contracts.key_column(t) is not None}
-
-    ct = column_types(spark, contracts, tables).groupBy("table_name").agg(
-        F.count_if(~F.col("passed")).cast("long").alias("__v"))
-    nn = not_null(spark, contracts, tables).groupBy("table_name").agg(
-        F.sum("null_or_blank").cast("long").alias("__v"))
-    pk = primary_key(spark, contracts, tables).groupBy("table_name").agg(
-        F.count(F.lit(1)).cast("long").alias("__v"))
-    names = spark.createDataFrame([(t,) for t in present], "table_name string")
-    for check, frame, has in (("column_types", ct, typed), ("not_null", nn, with_nullable),
-                              ("primary_key", pk, keyed)):
-        ok = F.col("table_name").isin(list(has)) if has else F.lit(False)
-        rows.append(names.join(frame, "table_name", "left").select(
-            "table_name", F.lit(check).alias("check"),
-            F.when(ok, F.coalesce(F.col("__v"), F.lit(0))).cast("long").alias("violations")))
-    report = reduce(lambda a, b: a.unionByName(b), rows)
-    report = report.join(ne.select("table_name", "has_rows"), "table_name").where(
-        F.col("has_rows") | (F.col("check") == "non_empty"))
-    return report.select("table_name", "check", "violations",
-                         F.coalesce(F.col("violations") == 0, F.lit(False)).alias("passed"))
+    frames = []
+    for t in _present(contracts, tables):
+        wide = _table_checks(spark, contracts, t, tables[t], False, tables)
+        rows = F.array(
+            F.struct(F.lit("non_empty").alias("check"),
+                     F.when(F.col("__rows") > 0, 0).otherwise(1).cast("long").alias("violations")),
+            F.struct(F.lit("column_types").alias("check"), F.col("__types").alias("violations")),
+            F.struct(F.lit("not_null").alias("check"), F.col("__nulls").alias("violations")),
+            F.struct(F.lit("primary_key").alias("check"), F.col("__keys").alias("violations")))
+        frames.append(wide.select("table_name", "__rows", F.inline(rows))
+                      .where((F.col("__rows") > 0) | (F.col("check") == "non_empty"))
+                      .drop("__rows"))
+    out = _union(frames, spark, "table_name string, check string, violations bigint")
+    return out.select("table_name", "check", "violations",
+                      F.coalesce(F.col("violations") == 0, F.lit(False)).alias("passed"))
 
 
 def dataset_report(spark: SparkSession, contracts: Contracts, tables: dict[str, DataFrame]) -> DataFrame:
     """One verdict per contracted table: failing table checks plus failing foreign keys."""
-    present = _present(contracts, tables)
-    tr = table_report(spark, contracts, tables).select("table_name", "passed")
-    fk = foreign_key(spark, contracts, tables).select("table_name", "passed")
-    failed = tr.unionByName(fk).groupBy("table_name").agg(
-        F.count_if(~F.col("passed")).cast("long").alias("failed_checks"))
-    names = spark.createDataFrame([(t,) for t in present], "table_name string")
-    return names.join(failed, "table_name", "left").select(
-        "table_name", F.coalesce("failed_checks", F.lit(0)).cast("long").alias("failed_checks"),
-        (F.coalesce("failed_checks", F.lit(0)) == 0).alias("passed"))
+    frames = []
+    for t in _present(contracts, tables):
+        w = _table_checks(spark, contracts, t, tables[t], True, tables)
+        nonzero = [F.coalesce((F.col(c) != 0).cast("int"), F.lit(1)) for c in
+                   ("__types", "__nulls", "__keys")]
+        table_failed = F.when(F.col("__rows") == 0, 1).otherwise(reduce(lambda a, b: a + b, nonzero))
+        frames.append(w.select("table_name", (table_failed + F.col("__fk_failed"))
+                               .cast("long").alias("failed_checks")))
+    out = _union(frames, spark, "table_name string, failed_checks bigint")
+    return out.select("table_name", "failed_checks", (F.col("failed_checks") == 0).alias("passed"))
 
 
 def dependency_levels(spark: SparkSession, contracts: Contracts, tables: dict[str, DataFrame],
