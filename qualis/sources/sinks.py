@@ -17,14 +17,10 @@ from qualis.sources.tables import path_exists
 PARTITIONS = ["year", "month", "day", "entity_id"]
 
 
-def _overwrite_own_partitions(df: DataFrame, root: str, partitions: list[str]) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partitions).parquet(root)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def overwrite_own_partitions(df: DataFrame, root: str, partitions: list[str]) -> None:
+    """Write ``df`` under ``root``, replacing only the partitions that ``df`` holds."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partitions).parquet(root))
 
 
 CLASH_PREFIX = "data_"
@@ -49,13 +45,13 @@ def with_partition_columns(df: DataFrame, run, prefix: str = "") -> DataFrame:
 def write_records(df: DataFrame, root: str, run, prefix: str = "") -> None:
     """Write one run's records under ``root``, replacing that run's earlier partitions."""
     out = with_partition_columns(df, run, prefix)
-    _overwrite_own_partitions(out, root, [prefix + p for p in PARTITIONS + ["run_id"]])
+    overwrite_own_partitions(out, root, [prefix + p for p in PARTITIONS + ["run_id"]])
 
 
 def write_results(results: DataFrame, root: str, run_id: str) -> None:
     """Write result rows (any entities) of one run in a single commit."""
     out = results.withColumn("run_id", F.lit(run_id))
-    _overwrite_own_partitions(out.withColumn("__entity", F.col("entity_id")), root,
+    overwrite_own_partitions(out.withColumn("__entity", F.col("entity_id")), root,
                               ["__entity", "run_id"])
 
 

@@ -17,18 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from qualis.sources.sinks import overwrite_own_partitions
 from qualis.sources.tables import path_exists
 
 
 def _write(df: DataFrame, path: str, batch_id: int) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .partitionBy("batch_id").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    """Write one micro-batch into its own ``batch_id`` partition, replacing a replayed one."""
+    overwrite_own_partitions(df.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
 
 
 def start_late_split(stream: DataFrame, root: str, checkpoint: str, delay: timedelta,

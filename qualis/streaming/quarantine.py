@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from qualis.functions import rules as R
 from qualis.functions.text import col
+from qualis.sources.sinks import overwrite_own_partitions
 
 ROW_LOCAL_RULES = R.ROW_RULES + R.GATED_RULES
 
@@ -33,14 +34,8 @@ def with_labels(stream: DataFrame, checks: list[R.Check]) -> DataFrame:
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .partitionBy("batch_id").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    """Write one micro-batch into its own ``batch_id`` partition, replacing a replayed one."""
+    overwrite_own_partitions(df.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])
 
 
 def start_quarantine_split(stream: DataFrame, checks: list[R.Check], invalid_path: str,
