@@ -417,13 +417,16 @@ def replicate(frame: DataFrame, count_col: str, columns: list[str]) -> DataFrame
              .select(*out, m.alias("__m"),
                      F.explode(F.sequence(F.lit(0).cast("long"),
                                           F.floor((m - 1) / chunk).cast("long"))).alias("__c")))
-    spread = frame.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    heavy = (heavy.repartition(int(spread))
+    heavy = (heavy.repartition(_parallelism(frame.sparkSession))
              .select(*out, F.least(chunk, F.col("__m") - F.col("__c") * chunk).alias("__s"))
              .select(*out, F.explode(F.array_repeat(F.lit(0), F.col("__s").cast("int"))).alias("__r"))
              .select(*out))
     return light.unionByName(heavy)
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+def _parallelism(spark) -> int:
+    """Number of tasks to spread heavy rows over: the shuffle partitions, else the cores."""
+    try:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
