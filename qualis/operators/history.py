@@ -64,7 +64,10 @@ def flapping_bindings(results: DataFrame, partitions: int | None = None) -> Data
     rows = distinct_results(results).select(
         "ep_id", "execution_timestamp", "er_status", "failed_records_count", "er_id")
     order = ["ep_id", "execution_timestamp", "er_status", "failed_records_count", "er_id"]
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        n = spark.sparkContext.defaultParallelism
     ranged = (rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("__part", F.spark_partition_id()))
     # Each Arrow batch of a sorted partition is summarised separately, keeping its order, so

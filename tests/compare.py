@@ -58,5 +58,5 @@ def assert_same(df, folder: str, sql: str, columns: list[str] | None = None):
     if a != b:
         sa, sb = set(a), set(b)
         raise AssertionError(
-            f"{len(a)} rows vs oracle {len(b)}; only spark: {list(sa - sb)[:3]}; "
-            f"only oracle: {list(sb - sa)[:3]}")
+            f"{len(a)} rows vs SQL {len(b)}; only in Spark: {list(sa - sb)[:3]}; "
+            f"only in SQL: {list(sb - sa)[:3]}")
