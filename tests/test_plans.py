@@ -87,3 +87,34 @@ def test_split_returns_the_input_as_a_multiset(spark, rows):
         "ep_id", "failed_records_count")
     assert sorted(map(tuple, flipped.collect())) == sorted(
         map(tuple, suite.results().select("ep_id", "failed_records_count").collect()))
+
+
+def test_hot_keys_match_brute_force_without_windows(spark, tmp_path):
+    # A third of the rows share one key and another sixth have no key; the rest are unique.
+    rows = [(7, f"r{i % 5}") for i in range(300)] + [(None, f"n{i % 3}") for i in range(150)]
+    rows += [(1000 + i, "u") for i in range(450)]
+    df = spark.createDataFrame(rows, "k long, s string").repartition(4)
+    checks = [R.resolve(R.Binding(1, 3, 1, R.PRIMARY_KEY_CHECK, "k"), df.schema, spark),
+              R.resolve(R.Binding(2, 5, 1, R.DUPLICATE_VALUES_CHECK, "k"), df.schema, spark),
+              R.resolve(R.Binding(3, 4, 1, R.DUPLICATE_RECORDS_CHECK, None), df.schema, spark)]
+    suite = Suite(df, checks)
+    got = {r.ep_id: (r.failed_records_count, r.error_message)
+           for r in suite.results().collect()}
+    distinct = set(rows)
+    counts = {}
+    for k, _ in rows:
+        counts[k] = counts.get(k, 0) + 1
+    pk_rows = {r for r in distinct if r[0] is None or counts[r[0]] > 1}
+    dup_rows = {r for r in distinct if r[0] is not None and counts[r[0]] > 1}
+    groups = {r for r in distinct if rows.count(r) > 1}
+    assert got[1][0] == len(pk_rows) and got[2][0] == len(dup_rows) and got[3][0] == len(groups)
+    for out in (suite.results(), suite.invalid_records(), suite.valid_records()):
+        assert "Window" not in _plan(out)
+
+
+def test_row_rules_read_only_checked_columns(spark, tmp_path):
+    df = _frame(spark, tmp_path)
+    plan = _plan(Suite(df, [R.resolve(R.Binding(1, 1, 1, R.NULL_CHECK, "s"), df.schema, spark)])
+                 .results())
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert schemas and all(s == "s:string" for s in schemas)
