@@ -264,12 +264,9 @@ class Suite:
         return summarise_outcomes(self.outcomes())
 
     # ------------------------------------------------------------------ labelling
-    def labelled_rows(self) -> DataFrame:
-        """Distinct rows with copies ``self.n``, sorted distinct labels ``failed_rules_info``
-        and, for uniqueness checks, their failing flags ``__c<i>``."""
-        if self._labelled is not None:
-            return self._labelled
-        frame = self.distinct_rows()
+    def _flagged(self, frame: DataFrame, copies: Column) -> DataFrame:
+        """``frame`` with copies ``self.n``, sorted distinct labels ``failed_rules_info`` and,
+        for uniqueness checks, their failing flags ``__c<i>``."""
         gates = [i for i, c in enumerate(self.checks) if c.kind == "gated"]
         if gates:
             frame = frame.crossJoin(F.broadcast(self.row_metrics().select(
@@ -299,9 +296,36 @@ class Suite:
                 kept.append(fail.alias(f"__c{i}"))
         info = (F.array_sort(F.array_distinct(F.array_compact(F.array(*labels))))
                 if labels else F.array().cast("array<string>"))
-        return frame.select(*[col(c) for c in self.columns], F.col(self.n),
+        return frame.select(*[col(c) for c in self.columns], copies.alias(self.n),
                             info.alias("failed_rules_info"), *kept)
 
+    def _has_records_rule(self) -> bool:
+        return any(c.kind == "records" for c in self.checks)
+
+    def flagged_input(self) -> DataFrame:
+        """Every input row (repeats kept) with its labels, copies 1; no whole-row grouping."""
+        return self._flagged(self.data, F.lit(1).cast("long"))
+
+    def labelled_rows(self) -> DataFrame:
+        """Distinct labelled rows with copies ``self.n``, labels and uniqueness flags.
+
+        With the duplicate-records rule every distinct row is needed (its copy count decides
+        that rule), so the whole input is grouped on every column.  Otherwise a row's labels
+        depend only on its values, so only the failing rows are grouped: the whole-row shuffle
+        shrinks to the rows that fail, and passing rows are never shuffled.  In that case the
+        frame holds failing rows only.
+        """
+        if self._labelled is not None:
+            return self._labelled
+        if self._has_records_rule():
+            return self._flagged(self.distinct_rows(), F.col(self.n))
+        failing = self.flagged_input().where(F.size("failed_rules_info") > 0)
+        extra = [c for c in failing.columns
+                 if c not in self.columns and c != self.n]
+        return failing.groupBy(*[col(c) for c in self.columns]).agg(
+            F.count(F.lit(1)).alias(self.n), *[F.max(c).alias(c) for c in extra]).select(
+            *[col(c) for c in self.columns], self.n, *extra)
+
     def invalid_records(self, as_text: bool = True) -> DataFrame:
         """One row per distinct failing record with its labels; columns as text by default."""
         bad = self.labelled_rows().where(F.size("failed_rules_info") > 0)
@@ -323,8 +347,13 @@ class Suite:
         invalid = F.size("failed_rules_info") > 0
         keep = (F.col(self.n) - F.when(invalid, 1).otherwise(0) if self.copies == "one"
                 else F.when(invalid, 0).otherwise(F.col(self.n)))
-        return replicate(lab.select(*[col(c) for c in self.columns], keep.alias(self.n)),
-                         self.n, self.columns)
+        copies = replicate(lab.select(*[col(c) for c in self.columns], keep.alias(self.n)),
+                           self.n, self.columns)
+        if self._has_records_rule():
+            return copies
+        passing = (self.flagged_input().where(F.size("failed_rules_info") == 0)
+                   .select(*[col(c) for c in self.columns]))
+        return passing.unionByName(copies)
 
     def flag_rows(self, flag: str = "__failing") -> DataFrame:
         """Every input row (repeats kept) with ``flag`` true when it fails a row-level check.

@@ -118,3 +118,30 @@ def test_row_rules_read_only_checked_columns(spark, tmp_path):
                  .results())
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all(s == "s:string" for s in schemas)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values)
+def test_split_without_record_rule_groups_failing_rows_only(spark, rows):
+    df = spark.createDataFrame(rows, "k long, s string, x double").repartition(3)
+    checks = [R.resolve(b, df.schema, spark) for b in [
+        R.Binding(1, 1, 1, R.NULL_CHECK, "s"),
+        R.Binding(2, 6, 1, R.EXPECTED_VALUE_CHECK, "s", "a"),
+        R.Binding(3, 9, 1, R.MAX_VALUE_CHECK, "x", "1"),
+        R.Binding(4, 5, 1, R.DUPLICATE_VALUES_CHECK, "k")]]
+    suite = Suite(df, checks)
+    invalid = suite.invalid_records(as_text=False)
+    assert invalid.count() == invalid.drop("failed_rules_info").distinct().count()
+    back = suite.valid_records().unionByName(invalid.drop("failed_rules_info"))
+    as_text = [F.col(c).cast("string") for c in df.columns]
+    assert back.select(*as_text).exceptAll(df.select(*as_text)).count() == 0
+    assert df.select(*as_text).exceptAll(back.select(*as_text)).count() == 0
+    # Every distinct row carrying a label is exactly a failing row of some check (compared in
+    # Spark, where NaN equals NaN).
+    failing = None
+    for c in suite.checks:
+        rows_c = suite.failing_rows(c).select(*as_text)
+        failing = rows_c if failing is None else failing.unionByName(rows_c)
+    labelled = invalid.drop("failed_rules_info").select(*as_text)
+    assert labelled.exceptAll(failing.distinct()).count() == 0
+    assert failing.distinct().exceptAll(labelled).count() == 0
