@@ -80,3 +80,25 @@ def test_increment_advances_and_resumes(spark, sf, scratch):
     again = feed_jobs.incremental_landing_run(spark, sf, output_root=scratch)
     assert again.count() == 0
     assert n_files > 0
+
+
+def test_restart_replaces_a_partial_attempt(spark, sf, scratch):
+    roots = E.OutputRoots.under(scratch)
+    run = E.RunContext(101, T, roots.invalid, "P")
+    feed = spark.read.parquet(os.path.join(sf, "shipments_raw.parquet"))
+    # A stopped attempt left a few made-up invalid rows and no results.
+    stale = feed.limit(5).select(*[F.col(c).cast("string") for c in feed.columns],
+                                 F.array(F.lit("'x':'stale'")).alias("failed_rules_info"))
+    sinks.write_records(stale, roots.invalid, run)
+    results = run_jobs.entity_run_restart(spark, sf, run_id="P", output_root=scratch,
+                                          run_time=T).collect()
+    part = os.path.join(run.partition_path(roots.invalid), "run_id=P")
+    invalid = spark.read.parquet(part)
+    assert invalid.where(F.array_contains("failed_rules_info", "'x':'stale'")).count() == 0
+    fresh = run_jobs.entity_quality_run(spark, sf, output_root=os.path.join(scratch, "fresh"),
+                                        run_time=T, run_id="P").count()
+    assert len(results) == fresh
+    fresh_invalid = spark.read.parquet(os.path.join(
+        E.RunContext(101, T, "", "P").partition_path(os.path.join(scratch, "fresh", "invalid")),
+        "run_id=P"))
+    assert invalid.count() == fresh_invalid.count()
