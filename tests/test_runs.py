@@ -102,3 +102,11 @@ def test_restart_replaces_a_partial_attempt(spark, sf, scratch):
         E.RunContext(101, T, "", "P").partition_path(os.path.join(scratch, "fresh", "invalid")),
         "run_id=P"))
     assert invalid.count() == fresh_invalid.count()
+
+
+def test_skipped_entity_gives_empty_typed_outputs(spark, odd, scratch):
+    # On the odd copy the feed's configuration slice fails validation, so nothing is run.
+    assert run_jobs.catalog_summary(spark, odd, run_time=T).where(
+        "entity_id = 101").first().reason == "config_invalid"
+    out = run_jobs.entity_run_restart(spark, odd, run_id="Q", output_root=scratch, run_time=T)
+    assert out.count() == 0 and out.columns[-1] == "run_id"
