@@ -43,6 +43,16 @@ def exact_copies(documents: DataFrame, id: str = "doc_id", text: str = "text") -
         F.col("digest").alias("text_sha256"))
 
 
+def without_copies(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row, with all its columns, of each group of ``exact_copies``; repeated rows count once."""
+    content = F.sha2(F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, ""), 256)
+    key = lambda column: F.coalesce(F.col(column).cast("string"), F.lit("none"))
+    keep = exact_copies(documents, id, text).where("kept").select(
+        key(id).alias("__id"), F.col("text_sha256").alias("__content")).distinct()
+    return documents.withColumns({"__id": key(id), "__content": content}).join(
+        keep, ["__id", "__content"], "left_semi").dropDuplicates(["__id", "__content"]).drop("__id", "__content")
+
+
 def document_copies(spark, folder) -> DataFrame:
     """Exact duplicates among all ``documents``."""
     return exact_copies(read_table(spark, folder, "documents"))

@@ -44,16 +44,20 @@ class Scratch:
         self.drop()
 
 
-def in_blocks(scratch: Scratch, rows: DataFrame, key: str, member: str, size: int) -> DataFrame:
+def in_blocks(scratch: Scratch, rows: DataFrame, key: str, member: str, size: int,
+              copies: str | None = None) -> DataFrame:
     """Deal the rows of every key with several rows into groups of about ``size`` to compare.
 
     A key with at most ``size`` rows is one group.  A larger one is cut into parts, and each pair
     of parts is a group, so any two rows of a key meet in at least one group.  Adds the column
     ``block``, the group's number.  The counts are a written table: both sides of the join are
-    then shuffled for it, and adaptive execution can split a hot key.
+    then shuffled for it, and adaptive execution can split a hot key.  With ``copies``, a row
+    that stands for several counts as a key with several rows.
     """
     name = f"{key}-counts"
-    counts = scratch.save(rows.groupBy(key).agg(F.count("*").alias("__n")).where("__n > 1"), name)
+    total = F.sum(copies) if copies else F.count("*")
+    counts = scratch.save(rows.groupBy(key).agg(F.count("*").alias("__n"), total.alias("__all"))
+                          .where("__all > 1").drop("__all"), name)
     parts = F.ceil(F.col("__n") / size)
     own = F.pmod(F.xxhash64(F.col(member), F.lit(key)), parts)
     others = F.when(parts == 1, F.array(F.lit(0).cast("long"))).otherwise(
@@ -90,13 +94,22 @@ def group_limits(keys: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
 
 
+def with_least(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Add the least ``value`` of all rows with the same ``key``.
+
+    A key's rows are dealt over salts and its least value goes back over the same salts, so no
+    task holds all rows of a frequent key.  Rows with a NULL key are left out.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(value), F.lit(SALTS)))
+    least = (salted.groupBy(key, "salt").agg(F.min(value).alias(name))
+             .groupBy(key).agg(F.min(name).alias(name), F.collect_list("salt").alias("salts"))
+             .select(key, name, F.explode("salts").alias("salt")))
+    return salted.join(least, [key, "salt"]).drop("salt")
+
+
 def _with_minimum(edges: DataFrame) -> DataFrame:
-    """Edges (u, v) with ``m``, the least of u and its neighbours; hot nodes are salted."""
-    salted = edges.withColumn("salt", F.pmod(F.xxhash64("v"), F.lit(SALTS)))
-    least = (salted.groupBy("u", "salt").agg(F.min("v").alias("m"))
-             .groupBy("u").agg(F.least("u", F.min("m")).alias("m"),
-                               F.collect_list("salt").alias("salts")))
-    return salted.join(least.select("u", "m", F.explode("salts").alias("salt")), ["u", "salt"])
+    """Edges (u, v) with ``m``, the least of u and its neighbours."""
+    return with_least(edges, "u", "v", "m").withColumn("m", F.least("u", "m"))
 
 
 def _is_settled(links: DataFrame) -> bool:

@@ -245,19 +245,34 @@ def toxic_passages(documents: DataFrame, model: Model, significant: float = 0.00
              "passages")
 
 
+def _without_toxic(model: Model, text: str):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, text):
+            found = words(block)
+            best = _best(segments(log_odds(model, beginnings(block, found)), found.limits), block.n)
+            x = model.slope * surprise(model, best, np.diff(found.limits)) + model.intercept
+            yield block.rows.filter(pa.array(x < 0))
+    return run
+
+
+def without_toxic(documents: DataFrame, model: Model, text: str = "text") -> DataFrame:
+    """The rows, with all their columns, that ``toxic_passages`` does not predict to be toxic."""
+    return documents.mapInArrow(_without_toxic(model, text), documents.schema)
+
+
 def _held_out(id) -> F.Column:
     return F.pmod(F.crc32(F.col(id).cast("string").cast("binary")), F.lit(5)) == 0
 
 
-def learnt_from_labels(spark, folder) -> Model:
-    """The model of the labelled documents, a fifth of which is held out."""
-    documents = read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+def learnt_from_labels(spark, documents: DataFrame, folder) -> Model:
+    """The model of the ``documents`` that ``labels`` names, a fifth of which is held out."""
     labels = read_table(spark, folder, "labels").select(F.col("doc_id").alias("id"), "toxic")
-    return learn(documents, labels.where(~_held_out("id")))
+    return learn(documents.select(F.col("doc_id").alias("id"), "text"), labels.where(~_held_out("id")))
 
 
 def document_toxicity(spark, folder) -> DataFrame:
     """Toxicity of all ``documents``; ``held_out`` ones were not learnt from."""
-    scored = toxic_passages(read_table(spark, folder, "documents"), learnt_from_labels(spark, folder))
+    documents = read_table(spark, folder, "documents")
+    scored = toxic_passages(documents, learnt_from_labels(spark, documents, folder))
     return scored.select("doc_id", F.coalesce(_held_out("doc_id"), F.lit(False)).alias("held_out"),
                          "score", "predicted", "passages")
