@@ -13,7 +13,8 @@ multiplies into pairs.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,45 +22,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qualis.llm.tables import Scratch, components, group_limits, in_blocks, whole_groups
-from qualis.llm.text import mix, shingle_sets, text_blocks, words
+from qualis.llm.text import Block, mix, shingle_sets, text_blocks, words
 from qualis.session import cut_lineage
 from qualis.sources.tables import read_table
 
 BUCKETS, BAND = 128, 4
 MANTISSA_BITS = 10
 SIGNATURES_PER_BLOCK, TEXTS_PER_BLOCK = 2048, 512
+ROWS_AT_ONCE = 256
 
-_random = np.random.default_rng(7)
-#: For each bucket, itself and then the others at random: an empty bucket borrows from the first
-#: one that is filled, so that short documents have full signatures too.
-_LENDERS = np.array([[i, *_random.permutation(np.delete(np.arange(BUCKETS), i))]
-                     for i in range(BUCKETS)])
-_EDGES = np.arange(BUCKETS, dtype=np.uint64) << np.uint64(64 - 7)
 
+@cache
+def _lenders(buckets: int) -> np.ndarray:
+    """For each bucket, itself and then the others at random.
 
-def signature(members: np.ndarray) -> np.ndarray:
-    """Registers of a sorted, non-empty set of 64-bit hashes."""
-    first = np.searchsorted(members, _EDGES)
-    filled = np.diff(first, append=len(members)) > 0
-    if not filled.all():
-        lender = _LENDERS[np.arange(BUCKETS), filled[_LENDERS].argmax(axis=1)]
-        first = first[lender]
-    fraction, exponent = np.frexp((members[first] << np.uint64(7)).astype(np.float64))
-    zeros = np.minimum(64 - exponent, 63).astype(np.uint16)
-    mantissa = np.clip((2 * fraction - 1) * (1 << MANTISSA_BITS), 0, None).astype(np.uint16)
-    return zeros << np.uint16(MANTISSA_BITS) | mantissa
-
-
-def _cells(sizes: np.ndarray) -> np.ndarray:
+    An empty bucket borrows from the first one that is filled, so that small sets have full
+    signatures too.
+    """
+    random = np.random.default_rng(7)
+    return np.array([[i, *random.permutation(np.delete(np.arange(buckets), i))] for i in range(buckets)])
+
+
+def signatures(sets: list[np.ndarray], buckets: int = BUCKETS) -> np.ndarray:
+    """Registers of sorted, non-empty sets of 64-bit hashes; ``buckets`` is a power of two."""
+    bits = buckets.bit_length() - 1
+    edges = np.arange(buckets, dtype=np.uint64) << np.uint64(64 - bits)
+    out = np.empty((len(sets), buckets), np.uint16)
+    for start in range(0, len(sets), ROWS_AT_ONCE):
+        some = sets[start:start + ROWS_AT_ONCE]
+        first = np.stack([np.searchsorted(members, edges) for members in some])
+        size = np.array([len(members) for members in some])
+        filled = np.diff(first, axis=1, append=size[:, None]) > 0
+        lender = np.broadcast_to(np.arange(buckets), first.shape).copy()
+        short = np.flatnonzero(~filled.all(axis=1))
+        lender[short] = _lenders(buckets)[np.arange(buckets), filled[short][:, _lenders(buckets)].argmax(axis=2)]
+        at = np.take_along_axis(first, lender, axis=1) + (np.cumsum(size) - size)[:, None]
+        least = np.concatenate(some)[at] << np.uint64(bits)
+        fraction, exponent = np.frexp(least.astype(np.float64))
+        zeros = np.minimum(64 - exponent, 63).astype(np.uint16)
+        mantissa = np.clip((2 * fraction - 1) * (1 << MANTISSA_BITS), 0, None).astype(np.uint16)
+        out[start:start + len(some)] = zeros << np.uint16(MANTISSA_BITS) | mantissa
+    return out
+
+
+def _cells(sizes: np.ndarray, buckets: int) -> np.ndarray:
     """Chance of each leading-zero count in a register of a set with so many members."""
     bounds = 1 - 2.0 ** -np.arange(41)
-    return np.diff(bounds[None, :] ** np.maximum(sizes / BUCKETS, 1)[:, None], axis=1)
+    return np.diff(bounds[None, :] ** np.maximum(sizes / buckets, 1)[:, None], axis=1)
 
 
 def estimated_similarity(registers: np.ndarray, sizes: np.ndarray, row: int) -> np.ndarray:
     """Jaccard similarity of one set to all, corrected for registers that agree by chance."""
     equal = (registers == registers[row]).mean(axis=1)
-    cells = _cells(sizes)
+    cells = _cells(sizes, registers.shape[1])
     chance = cells @ cells[row] / (1 << MANTISSA_BITS)
     return (equal - chance) / (1 - chance)
 
@@ -80,15 +95,27 @@ def _links(ids: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return ids[found], least[found]
 
 
-def _describe(size: int):
+#: Turns a block of texts into one sorted set of hashes per text.
+Sets = Callable[[Block], list[np.ndarray]]
+
+
+def word_shingles(size: int) -> Sets:
+    return lambda block: shingle_sets(words(block), size)
+
+
+def _describe(sets_of: Sets, buckets: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            sets = shingle_sets(words(block), size)
+            sets = sets_of(block)
+            filled = [i for i, s in enumerate(sets) if len(s)]
+            registers: list[bytes | None] = [None] * len(sets)
+            for i, row in zip(filled, signatures([sets[i] for i in filled], buckets), strict=True):
+                registers[i] = row.tobytes()
             yield pa.RecordBatch.from_arrays([
                 block.rows.column(0), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None
                           for s in sets], pa.binary()),
-                pa.array([signature(s).tobytes() if len(s) else None for s in sets], pa.binary()),
+                pa.array(registers, pa.binary()),
             ], ["id", "n_shingles", "set", "registers"])
     return run
 
@@ -109,13 +136,13 @@ def _edges(us: list[np.ndarray], vs: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([join(us), join(vs)], ["u", "v"])
 
 
-def _likely_links(least: float):
+def _likely_links(least: float, buckets: int):
     """Within each block of signatures, link what the registers say is at least so similar."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
             ids, sizes = table["id"].to_numpy(), table["n_shingles"].to_numpy()
             registers = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16)
-            registers = registers.reshape(-1, BUCKETS)
+            registers = registers.reshape(-1, buckets)
             limits, us, vs = group_limits(table["block"].to_numpy()), [], []
             for a, b in zip(limits[:-1], limits[1:], strict=True):
                 linked = np.stack([estimated_similarity(registers[a:b], sizes[a:b], i) >= least
@@ -145,12 +172,12 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _confirmed_links(size: int, percent: int):
-    """Within each block of texts, link those whose full shingle sets are similar enough."""
+def _confirmed_links(sets_of: Sets, percent: int):
+    """Within each block of texts, link those whose full sets are similar enough."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
             blocks = list(text_blocks(table.to_batches()))
-            sets = [s for block in blocks for s in shingle_sets(words(block), size)]
+            sets = [s for block in blocks for s in sets_of(block)]
             ids, limits = table["id"].to_numpy(), group_limits(table["block"].to_numpy())
             us, vs = [], []
             for a, b in zip(limits[:-1], limits[1:], strict=True):
@@ -164,6 +191,37 @@ def _confirmed_links(size: int, percent: int):
     return run
 
 
+def similar_sets(scratch: Scratch, source: DataFrame, sets_of: Sets, percent: int,
+                 buckets: int = BUCKETS) -> DataFrame:
+    """Link texts (id, text) whose sets overlap by ``percent`` or more.
+
+    Returns one row per input row: id, n_shingles and component, the least linked id.  It reads
+    from ``scratch``.
+    """
+    slack = 5 * (percent / 100 * (1 - percent / 100) / buckets) ** 0.5
+    described = scratch.save(source.mapInArrow(
+        _describe(sets_of, buckets), "id long, n_shingles long, set binary, registers binary"), "described")
+    sets = scratch.save(described.where("id is not null and set is not null").groupBy("set").agg(
+        F.min("id").alias("id"), F.count("*").alias("copies"),
+        F.any_value("n_shingles").alias("n_shingles"), F.any_value("registers").alias("registers")), "sets")
+    bands = sets.select("id", "registers").mapInArrow(_bands, "band long, id long")
+    near = (in_blocks(scratch, bands, "band", "id", SIGNATURES_PER_BLOCK).select("block", "id")
+            .join(sets.select("id", "n_shingles", "registers"), "id"))
+    likely = near.repartition("block").sortWithinPartitions("block").mapInArrow(
+        _likely_links(percent / 100 - slack, buckets), "u long, v long")
+    groups = scratch.save(components(scratch, likely, "likely"), "groups")
+    near = (in_blocks(scratch, groups, "component", "node", TEXTS_PER_BLOCK)
+            .select("block", F.col("node").alias("id")).join(source, "id"))
+    confirmed = near.repartition("block").sortWithinPartitions("block").mapInArrow(
+        _confirmed_links(sets_of, percent), "u long, v long")
+    linked = components(scratch, confirmed, "confirmed")
+    owner = scratch.save(
+        sets.join(linked, sets.id == linked.node, "left").where("copies > 1 or component is not null")
+        .select("set", F.coalesce("component", "id").alias("component")), "owner")
+    return described.drop("registers").join(owner, "set", "left").select(
+        "id", "n_shingles", F.coalesce("component", "id").alias("component"))
+
+
 def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "text",
                       words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles overlap by ``percent`` or more.
@@ -174,35 +232,11 @@ def similar_documents(documents: DataFrame, id: str = "doc_id", text: str = "tex
     none and is linked with nothing.  Rows that share an id count as one document.  A row without
     an id stays alone, with a NULL component, and is kept.  Other columns are not looked at.
     """
-    spark = documents.sparkSession
     source = documents.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    slack = 5 * (percent / 100 * (1 - percent / 100) / BUCKETS) ** 0.5
-    with Scratch(spark, "near-dedup") as scratch:
-        described = scratch.save(source.mapInArrow(
-            _describe(words), "id long, n_shingles long, set binary, registers binary"), "described")
-        sets = scratch.save(described.where("id is not null and set is not null").groupBy("set").agg(
-            F.min("id").alias("id"), F.count("*").alias("copies"),
-            F.any_value("n_shingles").alias("n_shingles"),
-            F.any_value("registers").alias("registers")), "sets")
-        bands = sets.select("id", "registers").mapInArrow(_bands, "band long, id long")
-        near = (in_blocks(scratch, bands, "band", "id", SIGNATURES_PER_BLOCK).select("block", "id")
-                .join(sets.select("id", "n_shingles", "registers"), "id"))
-        likely = near.repartition("block").sortWithinPartitions("block").mapInArrow(
-            _likely_links(percent / 100 - slack), "u long, v long")
-        groups = scratch.save(components(scratch, likely, "likely"), "groups")
-        near = (in_blocks(scratch, groups, "component", "node", TEXTS_PER_BLOCK)
-                .select("block", F.col("node").alias("id")).join(source, "id"))
-        confirmed = near.repartition("block").sortWithinPartitions("block").mapInArrow(
-            _confirmed_links(words, percent), "u long, v long")
-        linked = components(scratch, confirmed, "confirmed")
-        owner = scratch.save(
-            sets.join(linked, sets.id == linked.node, "left")
-            .where("copies > 1 or component is not null")
-            .select("set", F.coalesce("component", "id").alias("component_id")), "owner")
-        component = F.coalesce("component_id", "id")
-        return cut_lineage(described.drop("registers").join(owner, "set", "left").select(
-            F.col("id").alias(id), "n_shingles", component.alias("component_id"),
-            F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")))
+    with Scratch(documents.sparkSession, "near-dedup") as scratch:
+        return cut_lineage(similar_sets(scratch, source, word_shingles(words), percent).select(
+            F.col("id").alias(id), "n_shingles", F.col("component").alias("component_id"),
+            F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept")))
 
 
 def document_components(spark, folder) -> DataFrame:
