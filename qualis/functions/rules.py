@@ -17,6 +17,7 @@ Rule families:
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -28,6 +29,8 @@ from pyspark.sql import types as T
 
 from qualis.functions.text import as_text, col
 
+log = logging.getLogger(__name__)
+
 # The ten built-in rule names, exactly as they appear in the rule master's rule_name column.
 NULL_CHECK = "null_check"
 EMPTY_STRING_CHECK = "empty_string_check"
@@ -65,6 +68,7 @@ UNKNOWN_RULE = "unknown_rule"
 MISSING_COLUMN = "missing_column"
 BAD_PARAMETER = "bad_parameter"
 BAD_PATTERN = "bad_pattern"
+RULE_ERROR = "rule_error"
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType)
@@ -212,7 +216,11 @@ def resolve(
     dtype = fields.get(column)
 
     if custom:
-        return Check(binding, OK, "row", _coalesce_false(custom.predicate(c, param)))
+        try:
+            return Check(binding, OK, "row", _coalesce_false(custom.predicate(c, param)))
+        except Exception as error:  # a faulty user rule must not end the other bindings
+            log.error("rule %s of binding %s: %s", name, binding.ep_id, error)
+            return Check(binding, RULE_ERROR)
     if name == NULL_CHECK:
         return Check(binding, OK, "row", c.isNull())
     if name == EMPTY_STRING_CHECK:
@@ -226,7 +234,9 @@ def resolve(
     if name == DATE_FORMAT_CHECK:
         if spark is not None and not date_pattern_ok(spark, param):
             return Check(binding, BAD_PATTERN)
-        return Check(binding, OK, "row", F.try_to_date(c, param).isNull())
+        # The parser takes a sign and more digits for a four-letter year; the pattern does not.
+        signed = c.cast("string").rlike(r"(^|[^0-9])[+-][0-9]{5,}") if "yyyy" in param else F.lit(False)
+        return Check(binding, OK, "row", F.try_to_date(c, param).isNull() | _coalesce_false(signed))
     if name in (MIN_VALUE_CHECK, MAX_VALUE_CHECK):
         if is_numeric(dtype):
             value = _number(param)

@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 from datetime import timedelta
 
+from pyspark.sql import types as T
+
 from qualis.plans.preflight import resolve_entity
 from qualis.session import scratch_path
 from qualis.sources.config import Config
@@ -36,7 +38,8 @@ def quarantine_split(spark, folder, output_root: str | None = None):
         stream, _feed_checks(spark, folder, stream), os.path.join(root, "invalid"),
         os.path.join(root, "valid"), os.path.join(root, "checkpoint"))
     q.awaitTermination()
-    return quarantine.read_sink(spark, os.path.join(root, "invalid"))
+    return quarantine.read_sink(spark, os.path.join(root, "invalid"), T.StructType(
+        [*stream.schema.fields, T.StructField("failed_rules_info", T.ArrayType(T.StringType()))]))
 
 
 def rule_counts_hourly(spark, folder, output_root: str | None = None):
@@ -53,10 +56,10 @@ def rule_counts_hourly(spark, folder, output_root: str | None = None):
 def dedup_shipments(spark, folder, output_root: str | None = None):
     """The feed with re-delivered exact copies dropped as it streams in."""
     root = _root(spark, output_root, "stream-dedup")
-    q = dedup.start_dedup(table_stream(spark, folder, FEED), os.path.join(root, "rows"),
-                          os.path.join(root, "checkpoint"))
+    stream = table_stream(spark, folder, FEED)
+    q = dedup.start_dedup(stream, os.path.join(root, "rows"), os.path.join(root, "checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(os.path.join(root, "rows"))
+    return dedup.distinct_rows(spark, os.path.join(root, "rows"), stream.schema)
 
 
 def late_rows(spark, folder, output_root: str | None = None, delay_days: int = 30):
@@ -72,10 +75,10 @@ def late_rows(spark, folder, output_root: str | None = None, delay_days: int = 3
 def results_monitor(spark, folder, output_root: str | None = None):
     """One alert per critical rule failure in the appended results."""
     root = _root(spark, output_root, "stream-monitor")
-    q = monitor.start_monitor(table_stream(spark, folder, RESULTS), os.path.join(root, "alerts"),
-                              os.path.join(root, "checkpoint"))
+    stream = table_stream(spark, folder, RESULTS)
+    q = monitor.start_monitor(stream, os.path.join(root, "alerts"), os.path.join(root, "checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(os.path.join(root, "alerts"))
+    return monitor.alerts(spark, os.path.join(root, "alerts"), stream.schema)
 
 
 # Reference SQL (DuckDB) for the final sinks.

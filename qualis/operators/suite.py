@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 from qualis.functions import rules as R
 from qualis.functions.ids import result_id
 from qualis.functions.text import col, text_columns
+from qualis.operators.joins import salted_join
 from qualis.session import cut_lineage, unused_name
 
 # Copies of one distinct row regenerated by one task before the rest are spread out.
@@ -198,12 +199,8 @@ class Suite:
         return self._metrics
 
     # ------------------------------------------------------------------ results
-    def results(self) -> DataFrame:
-        """One result row per evaluated binding, in the results-table schema."""
-        run = self.run
-        t = run.utc
-        if not self.checks:
-            return self.data.sparkSession.createDataFrame([], RESULT_SCHEMA)
+    def _measured(self) -> DataFrame:
+        """One row per evaluated binding with its rule name, counts and message."""
         structs = []
         for i, c in enumerate(self.checks):
             b = c.binding
@@ -223,7 +220,15 @@ class Suite:
                          else None, F.col(f"__n{i}") if c.binding.rule_name == R.PRIMARY_KEY_CHECK
                          else None).alias("message"),
             ))
-        rows = self.metrics().select(F.inline(F.array(*structs)))
+        return self.metrics().select(F.inline(F.array(*structs)))
+
+    def results(self) -> DataFrame:
+        """One result row per evaluated binding, in the results-table schema."""
+        run = self.run
+        t = run.utc
+        if not self.checks:
+            return self.data.sparkSession.createDataFrame([], RESULT_SCHEMA)
+        rows = self._measured()
         failed = F.col("violation_count") > 0
         path = F.lit(run.partition_path())
         return rows.select(
@@ -249,16 +254,11 @@ class Suite:
             [(c.binding.ep_id, c.binding.rule_name, ERROR) for c in self.errors], schema)
         if not self.checks:
             return error_rows
-        evaluated = self.results().select(
-            "ep_id",
-            F.when(F.col("er_status") == "Pass", PASS)
+        return self._measured().select(
+            "ep_id", "rule_name",
+            F.when(F.col("violation_count") == 0, PASS)
             .when(F.col("is_critical") == "Y", CRITICAL_FAIL)
-            .otherwise(NONCRITICAL_FAIL).alias("outcome"))
-        names = spark.createDataFrame(
-            [(c.binding.ep_id, c.binding.rule_name) for c in self.checks], "ep_id int, rule_name string")
-        return (evaluated.join(F.broadcast(names), "ep_id")
-                .select("ep_id", "rule_name", F.col("outcome").cast("int"))
-                .unionByName(error_rows))
+            .otherwise(NONCRITICAL_FAIL).cast("int").alias("outcome")).unionByName(error_rows)
 
     def summary(self) -> DataFrame:
         return summarise_outcomes(self.outcomes())
@@ -277,7 +277,7 @@ class Suite:
             offending = (self._key_counts(key)
                          .where((F.col("__kn") > 1) & F.col("__k").isNotNull())
                          .select(F.col("__k").alias(f"__ok{j}"), F.lit(True).alias(flag)))
-            frame = frame.join(offending, col(key) == F.col(f"__ok{j}"), "left").drop(f"__ok{j}")
+            frame = salted_join(frame, key, offending, f"__ok{j}", "left").drop(f"__ok{j}")
             flags[key] = F.coalesce(F.col(flag), F.lit(False))
         labels, kept = [], []
         for i, c in enumerate(self.checks):

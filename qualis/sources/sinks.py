@@ -9,9 +9,14 @@ and are written last so that a result row implies its records exist.
 
 from __future__ import annotations
 
+import re
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from qualis.operators.suite import RESULT_SCHEMA
 from qualis.sources.tables import path_exists
 
 PARTITIONS = ["year", "month", "day", "entity_id"]
@@ -56,7 +61,19 @@ def write_results(results: DataFrame, root: str, run_id: str) -> None:
 
 
 def read_results(spark, root: str) -> DataFrame:
-    return spark.read.parquet(root).drop("__entity")
+    schema = T.StructType([*RESULT_SCHEMA.fields, T.StructField("__entity", T.IntegerType()),
+                           T.StructField("run_id", T.StringType())])
+    return spark.read.schema(schema).parquet(root).drop("__entity")
+
+
+def first_date(spark, root: str, entity_id: int, run_id: str) -> date | None:
+    """The date under which ``run_id`` of an entity has already stored records, if it has."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        f"{root}/year=*/month=*/day=*/entity_id={entity_id}/run_id={run_id}")
+    store = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [str(status.getPath()) for status in store.globStatus(pattern) or []]
+    dates = [re.search(r"year=(\d+)/month=(\d+)/day=(\d+)/", path).groups() for path in found]
+    return min((date(*map(int, parts)) for parts in dates), default=None)
 
 
 def run_committed(spark, root: str, entity_id: int, run_id: str) -> bool:

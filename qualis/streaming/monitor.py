@@ -2,28 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qualis.streaming.dedup import distinct_rows, start_dedup
+
 ALERT_COLUMNS = ["er_id", "ep_id", "entity_id", "column_name", "failed_records_count",
                  "execution_timestamp"]
 
 
-def critical_failures(stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    """One alert per distinct critical failure; re-appended copies alert once.
-
-    Copies share their execution time, which is the watermark's event time, so the seen-alert
-    state only spans ``delay`` of execution time and is kept in the checkpoint.
-    """
-    ts = F.to_timestamp("execution_timestamp", "yyyy-MM-dd HH:mm:ss")
-    failures = (stream.where((F.col("er_status") == "Fail") & (F.col("is_critical") == "Y"))
-                .withColumn("__ts", ts).where(F.col("__ts").isNotNull()))
-    unique = failures.withWatermark("__ts", delay).dropDuplicates(stream.columns + ["__ts"])
-    return unique.select(*ALERT_COLUMNS)
+def start_monitor(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    """Store each distinct critical failure once, however late it or a copy is appended."""
+    failures = stream.where((F.col("er_status") == "Fail") & (F.col("is_critical") == "Y"))
+    return start_dedup(failures, path, checkpoint, F.substring("execution_timestamp", 1, 10), trigger)
 
 
-def start_monitor(stream: DataFrame, path: str, checkpoint: str, delay: str = "1 day",
-                  trigger: dict | None = None):
-    return (critical_failures(stream, delay).writeStream.format("parquet")
-            .option("path", path).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(**(trigger or {"availableNow": True})).start())
+def alerts(spark: SparkSession, path: str, schema) -> DataFrame:
+    """One alert per stored failure."""
+    return distinct_rows(spark, path, schema).select(*ALERT_COLUMNS)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from qualis.functions import rules as R
 from qualis.functions.text import col
 from qualis.sources.sinks import overwrite_own_partitions
+from qualis.sources.tables import path_exists
 
 ROW_LOCAL_RULES = R.ROW_RULES + R.GATED_RULES
 
@@ -58,9 +59,15 @@ def start_quarantine_split(stream: DataFrame, checks: list[R.Check], invalid_pat
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_sink(spark, path: str) -> DataFrame:
-    """Rows written by a batch-partitioned sink, without the batch column."""
-    return spark.read.parquet(path).drop("batch_id")
+def read_sink(spark, path: str, schema=None) -> DataFrame:
+    """Rows written by a batch-partitioned sink, without the batch column.
+
+    With a ``schema``, a sink that has received no rows gives an empty frame.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return reader.parquet(path).drop("batch_id")
 
 
 def hourly_counts(stream: DataFrame, checks: list[R.Check], time_col: str = "loaded_at") -> DataFrame:

@@ -14,12 +14,13 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream table ``name`` of ``folder``: its Parquet files as they land.
 
     ``<name>.parquet`` may be a folder of part files (each new file is new data) or single
     files named ``<name>*.parquet`` landing side by side.  The schema is taken from the files
-    already present, as a file stream needs one up front.
+    already present, as a file stream needs one up front.  Without ``files_per_batch`` a batch takes
+    all files that have landed.
     """
     path = os.path.join(folder, f"{name}.parquet")
     if _is_dir(spark, path):
@@ -30,4 +31,6 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: i
         pattern = f"{name}*.parquet"
         schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
         reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)

@@ -69,6 +69,19 @@ def test_dedup_keeps_first_copies_across_restart(spark, scratch):
     assert sorted(r.code for r in spark.read.parquet(out).collect()) == ["a", "b"]
 
 
+def test_dedup_keeps_rows_that_land_out_of_order(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    for i, days in enumerate((9, 0, 5)):
+        row = (i, "x", None, T0 + timedelta(days=days))
+        _land(spark, landing, f"f{i}", [row, row] if i else [row, (7, None, None, None)])
+        stream = _stream(spark, landing)
+        dedup.start_dedup(stream, out, os.path.join(scratch, "ck")).awaitTermination()
+    _land(spark, landing, "again", [(0, "x", None, T0 + timedelta(days=9)), (7, None, None, None)])
+    dedup.start_dedup(stream, out, os.path.join(scratch, "ck")).awaitTermination()
+    stored = dedup.distinct_rows(spark, out, stream.schema)
+    assert sorted(r.id for r in stored.collect()) == [0, 1, 2, 7]
+
+
 def test_late_rows_are_diverted(spark, scratch):
     landing = os.path.join(scratch, "landing")
     rows = [(1, "2026-01-10", 1.0, T0), (2, "2026-01-01", 1.0, T0 + timedelta(hours=2)),
@@ -97,4 +110,4 @@ def test_monitor_alerts_once_per_critical_failure(spark, scratch):
     stream = table_stream(spark, landing, "run_results")
     out = os.path.join(scratch, "alerts")
     monitor.start_monitor(stream, out, os.path.join(scratch, "ck")).awaitTermination()
-    assert [r.er_id for r in spark.read.parquet(out).collect()] == [1]
+    assert [r.er_id for r in monitor.alerts(spark, out, stream.schema).collect()] == [1]
