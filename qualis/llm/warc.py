@@ -85,10 +85,14 @@ class _Files:
 
 def _write(folder: str, file_bytes: int, date: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, done = _Files(folder, file_bytes), []
+        files, done, link = _Files(folder, file_bytes), [], (None, None, None)
         for batch in batches:
-            for shard, page, url, html, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                done += files.add(shard, record(page, url, (html or "").encode(), refers_to, date))
+            for shard, page, url, html, equal, first in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if first is not None:
+                    link = page, equal, first
+                    continue
+                refers_to = link[2] if link[:2] == (page, equal) else None
+                done += files.add(shard, record(page, url, html.encode(), refers_to, date))
         if files.out:
             done.append(files.close())
         columns = zip(*done, strict=True) if done else ([], [], [])
@@ -131,12 +135,17 @@ def write_archive(pages: DataFrame, folder: str, date: str, least_revisit: int =
     alone = (F.octet_length("html") < least_revisit) | F.col("page").isNull()
     keyed = source.withColumn("equal", F.when(alone, F.concat(F.lit("page "), F.coalesce(
         F.col("page").cast("string"), F.lit("")))).otherwise(F.sha2("html", 256)))
-    linked = with_least(_shards(keyed, shard_bytes), "equal", "page", "first")
+    # Only what a revisit refers to is looked up; it then meets its page in the writing task, so
+    # payloads are shuffled once.
+    sharded = _shards(keyed, shard_bytes)
+    links = with_least(sharded.select("shard", "page", "equal"), "equal", "page", "first").where(
+        "first <> page").select("shard", "page", F.lit(None).cast("string").alias("url"),
+                                F.lit(None).cast("string").alias("html"), "equal", "first").distinct()
+    rows = links.union(sharded.select("shard", "page", "url", "html", "equal", F.lit(None).cast("long")))
     store, root = pafs.FileSystem.from_uri(folder)
     store.create_dir(root)
-    manifest = linked.select(
-        "shard", "page", "url", "html", F.when(F.col("first") != F.col("page"), F.col("first")).alias("refers_to")
-    ).repartition("shard").sortWithinPartitions("shard", "page", "url", "html").mapInArrow(
+    manifest = rows.repartition("shard").sortWithinPartitions(
+        "shard", "page", "equal", F.col("first").isNull(), "url").mapInArrow(
         _write(folder, file_bytes, date), "file string, records long, bytes long")
     manifest.write.parquet(f"{folder}/_manifest-temporary")
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
