@@ -10,7 +10,9 @@ Rule families:
 
 * row rules decide on the row alone (null, empty string, date format, column length, custom);
 * gated rules (expected value, minimum, maximum) also fail rows whose value is NULL, but only
-  when at least one row of the table violates the rule;
+  when at least one row of the table violates the rule; a binding's ``nulls`` can make NULL rows
+  always fail or never;
+* table rules are written by users and return the failing rows of the whole table;
 * key rules (primary key, duplicate values) and the duplicate-records rule depend on how often
   a value or a whole row occurs in the table.
 """
@@ -21,9 +23,10 @@ import logging
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 from decimal import Decimal, InvalidOperation
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,6 +65,10 @@ KEY_RULES = (PRIMARY_KEY_CHECK, DUPLICATE_VALUES_CHECK)
 PARAMETER_RULES = (EXPECTED_VALUE_CHECK, DATE_FORMAT_CHECK, MIN_VALUE_CHECK, MAX_VALUE_CHECK,
                    COLUMN_LENGTH_CHECK)
 
+# What expected value, minimum and maximum do with NULL rows: fail them when another row fails,
+# always or never.
+NULL_MODES = ON_FAILURE, FAIL, IGNORE = "on_failure", "fail", "ignore"
+
 # Resolution outcomes, in the order they are tested.
 OK = "ok"
 UNKNOWN_RULE = "unknown_rule"
@@ -91,6 +98,11 @@ class Binding:
     parameter_value: str | None = None
     is_critical: str | None = None
     is_active: str | None = "Y"
+    nulls: str = ON_FAILURE
+
+    def __post_init__(self):
+        if self.nulls not in NULL_MODES:
+            raise ValueError(f"nulls must be one of {', '.join(NULL_MODES)}")
 
     @property
     def label(self) -> str:
@@ -104,12 +116,17 @@ class Binding:
 
 @dataclass(frozen=True)
 class CustomRule:
-    """A user rule: ``predicate(column, parameter)`` is true for each failing row."""
+    """A user rule: ``predicate(column, parameter)`` is true for each failing row.
+
+    With ``whole_table`` it is called as ``predicate(data, column_name, parameter)`` instead and
+    returns the failing rows of ``data``, columns unchanged.
+    """
 
     name: str
-    predicate: Callable[[Column | None, str | None], Column]
+    predicate: Callable[..., Column | DataFrame]
     needs_column: bool = True
     needs_parameter: bool = False
+    whole_table: bool = False
 
 
 @dataclass
@@ -118,13 +135,14 @@ class RuleRegistry:
 
     rules: dict[str, CustomRule] = field(default_factory=dict)
 
-    def register(self, name: str, needs_column: bool = True, needs_parameter: bool = False):
-        """Decorator registering ``fn(column, parameter) -> Column`` under ``name``."""
+    def register(self, name: str, needs_column: bool = True, needs_parameter: bool = False,
+                 whole_table: bool = False):
+        """Decorator registering a :class:`CustomRule` under ``name``."""
         if name in BUILTIN_RULES:
             raise ValueError(f"{name} is a built-in rule")
 
         def wrap(fn):
-            self.rules[name] = CustomRule(name, fn, needs_column, needs_parameter)
+            self.rules[name] = CustomRule(name, fn, needs_column, needs_parameter, whole_table)
             return fn
 
         return wrap
@@ -137,9 +155,10 @@ class RuleRegistry:
 class Check:
     """A binding resolved against a schema.
 
-    ``kind`` is ``row``, ``gated``, ``key`` or ``records``.  For row rules ``fails`` is the
+    ``kind`` is ``row``, ``gated``, ``key``, ``records`` or ``table``.  For row rules ``fails`` is the
     failing-row predicate; for gated rules it is the violation predicate and ``nulls`` marks
-    the rows that fail only when the rule has a violation.
+    the rows that fail only when the rule has a violation.  For table rules ``rows`` gives the
+    failing rows of the data.
     """
 
     binding: Binding
@@ -148,6 +167,7 @@ class Check:
     fails: Column | None = None
     nulls: Column | None = None
     key: str | None = None
+    rows: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def ok(self) -> bool:
@@ -179,6 +199,13 @@ def _coalesce_false(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
+def _gated(binding: Binding, violation: Column, null: Column) -> Check:
+    violation = _coalesce_false(violation)
+    if binding.nulls == ON_FAILURE:
+        return Check(binding, OK, "gated", violation, null)
+    return Check(binding, OK, "row", violation | null if binding.nulls == FAIL else violation)
+
+
 def date_pattern_ok(spark: SparkSession, pattern: str, _cache: dict = {}) -> bool:
     """Whether Spark's datetime parser accepts ``pattern`` (one tiny query per pattern)."""
     key = (id(spark), pattern)
@@ -215,6 +242,9 @@ def resolve(
     c = col(column) if needs_column else None
     dtype = fields.get(column)
 
+    if custom and custom.whole_table:
+        return Check(binding, OK, "table", rows=partial(
+            custom.predicate, column_name=column, parameter=param))
     if custom:
         try:
             return Check(binding, OK, "row", _coalesce_false(custom.predicate(c, param)))
@@ -248,7 +278,7 @@ def resolve(
         else:
             bound = F.lit(param).try_cast(dtype)
         violation = c < bound if name == MIN_VALUE_CHECK else c > bound
-        return Check(binding, OK, "gated", _coalesce_false(violation), c.isNull())
+        return _gated(binding, violation, c.isNull())
     if name == EXPECTED_VALUE_CHECK:
         if isinstance(dtype, T.StringType):
             violation = c != F.lit(param)
@@ -257,7 +287,7 @@ def resolve(
             violation = c.isNotNull() if value is None else c != _number_literal(value, dtype)
         else:
             violation = as_text(c, dtype) != F.lit(param)
-        return Check(binding, OK, "gated", _coalesce_false(violation), c.isNull())
+        return _gated(binding, violation, c.isNull())
     if name in KEY_RULES:
         return Check(binding, OK, "key", key=column)
     return Check(binding, OK, "records")

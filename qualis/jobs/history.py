@@ -27,6 +27,11 @@ def flapping_bindings(spark, folder):
     return H.flapping_bindings(_results(spark, folder))
 
 
+def critical_streaks(spark, folder):
+    """Each binding's longest run of consecutive critical failures."""
+    return H.critical_streaks(_results(spark, folder))
+
+
 def er_id_collisions(spark, folder):
     """Result ids shared by different result rows."""
     return H.er_id_collisions(_results(spark, folder))
@@ -136,3 +141,15 @@ WHERE NOT EXISTS (
     AND b.parameter_value IS NOT DISTINCT FROM d.parameter_value
     AND b.is_critical IS NOT DISTINCT FROM d.is_critical)
 """
+
+CRITICAL_STREAKS_SQL = """
+WITH e AS (SELECT ep_id, execution_timestamp AS t,
+             coalesce(bool_or(er_status = 'Fail' AND is_critical = 'Y'), false) AS bad
+           FROM run_results GROUP BY ALL),
+g AS (SELECT *, count(*) FILTER (WHERE NOT bad) OVER (PARTITION BY ep_id ORDER BY t) AS island FROM e),
+s AS (SELECT ep_id, count(*) AS n, min(t) AS a, max(t) AS z FROM g WHERE bad GROUP BY ep_id, island),
+best AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY ep_id ORDER BY n DESC, a) = 1)
+SELECT e.ep_id, count(*) AS evaluations, coalesce(any_value(n), 0) AS longest_streak,
+       any_value(a) AS streak_start, any_value(z) AS streak_end
+FROM e LEFT JOIN best USING (ep_id) GROUP BY e.ep_id
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualis.functions.rules import Binding, RuleRegistry, resolve
+from qualis.operators.joins import salted_join
 from qualis.operators.suite import RunContext, Suite
 from qualis.plans.preflight import entity_data
 from qualis.sources.config import Config, collect_bindings
@@ -24,6 +25,17 @@ def delivered_before_shipped(column: Column, parameter: str | None) -> Column:
     return column.isNotNull() & shipped.isNotNull() & (delivered < shipped)
 
 
+@feed_rules.register("transit_after_delivery_check", whole_table=True)
+def transit_after_delivery(data: DataFrame, column_name: str, parameter: str | None) -> DataFrame:
+    """Shipments reported in transit after an earlier row had them delivered."""
+    status = F.col(column_name)
+    delivered = data.where((status == "DELIVERED") & F.col("shipment_id").isNotNull()).groupBy(
+        F.col("shipment_id").alias("__shipment")).agg(F.min("loaded_at").alias("__delivered"))
+    moving = data.where((status == "IN_TRANSIT") & F.col("shipment_id").isNotNull())
+    return salted_join(moving, "shipment_id", delivered, "__shipment", "left").where(
+        F.col("loaded_at") > F.col("__delivered")).select(*data.columns)
+
+
 def binding_rows(spark: SparkSession, folder: str, ep_id: int,
                  registry: RuleRegistry | None = None) -> DataFrame:
     """Failing rows of binding ``ep_id`` on its entity's file, as the rule defines them."""
@@ -43,7 +55,10 @@ def check_rows(spark: SparkSession, data: DataFrame, binding: Binding,
     check = resolve(binding, data.schema, spark, registry)
     if not check.ok:
         raise ValueError(f"binding {binding.ep_id} cannot run: {check.status}")
-    return Suite(data, [check], RunContext(binding.entity_id)).failing_rows(check)
+    suite = Suite(data, [check], RunContext(binding.entity_id))
+    if suite.errors:
+        raise ValueError(f"rule {binding.rule_name} failed on the data")
+    return suite.failing_rows(check)
 
 
 def null_rows(spark, folder, ep_id: int = 1):
@@ -108,6 +123,17 @@ def delivered_before_shipped_rows(spark, folder):
     return check_rows(spark, data, DELIVERY_BINDING, feed_rules)
 
 
+TRANSIT_BINDING = Binding(ep_id=None, rule_id=None, entity_id=FEED_ENTITY,
+                          rule_name="transit_after_delivery_check", column_name="status",
+                          is_critical="N")
+
+
+def transit_after_delivery_rows(spark, folder):
+    """Feed rows back in transit after delivery, through the registered rule on the whole table."""
+    data = entity_data(spark, Config.load(spark, folder), folder, FEED_ENTITY)
+    return check_rows(spark, data, TRANSIT_BINDING, feed_rules)
+
+
 # Reference SQL (DuckDB) stating what each job above returns with its default binding.
 NULL_ROWS_SQL = "SELECT * FROM shipments_raw WHERE account_id IS NULL"
 
@@ -163,3 +189,10 @@ WHERE delivered_at IS NOT NULL
   AND try_strptime(ship_date, '%Y-%m-%d') IS NOT NULL
   AND CAST(delivered_at AS DATE) < CAST(try_strptime(ship_date, '%Y-%m-%d') AS DATE)
 """
+
+TRANSIT_AFTER_DELIVERY_ROWS_SQL = """
+SELECT * FROM shipments_raw s
+WHERE status = 'IN_TRANSIT' AND EXISTS (
+  SELECT 1 FROM shipments_raw d
+  WHERE d.shipment_id = s.shipment_id AND d.status = 'DELIVERED' AND d.loaded_at < s.loaded_at)
+"""

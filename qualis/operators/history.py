@@ -3,22 +3,23 @@
 Re-appended rows are exact copies, so every report first keeps one copy of each row (a grouping
 on all columns, collapsed map-side).  Per-binding statistics are aggregates rather than window
 functions wherever possible: a binding that holds a third of all results is then reduced inside
-each task before any shuffle.  The one order-dependent statistic (status flips between
-consecutive evaluations) is computed over a range-partitioned, sorted copy: each task
-summarises its own stretch of rows and the stretches are stitched together afterwards, so no
-task ever holds a whole binding.
+each task before any shuffle.  Statistics of consecutive evaluations are taken per binding and
+day, and then over the days, so no task ever holds all results of a binding.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 MIN_MAD = 0.0001
 
 
+def _day() -> Column:
+    return F.substring("execution_timestamp", 1, 10)
+
+
 def distinct_results(results: DataFrame) -> DataFrame:
     """One copy of each result row."""
     return results.dropDuplicates()
@@ -54,63 +55,53 @@ def failure_trend(results: DataFrame) -> DataFrame:
         F.coalesce(F.sum("total_records"), F.lit(0)).cast("long").alias("total_records"))
 
 
-def flapping_bindings(results: DataFrame, partitions: int | None = None) -> DataFrame:
+def flapping_bindings(results: DataFrame) -> DataFrame:
     """Per binding: evaluations, status flips between consecutive evaluations, failure share.
 
     Consecutive means ordered by time, then ``Fail`` before ``Pass``, then failed count, then
     result id.
     """
-    spark = results.sparkSession
-    rows = distinct_results(results).select(
-        "ep_id", "execution_timestamp", "er_status", "failed_records_count", "er_id")
-    order = ["ep_id", "execution_timestamp", "er_status", "failed_records_count", "er_id"]
-    try:
-        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    except (TypeError, ValueError):
-        n = spark.sparkContext.defaultParallelism
-    ranged = (rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("__part", F.spark_partition_id()))
-    # Each Arrow batch of a sorted partition is summarised separately, keeping its order, so
-    # that stretches cut by a batch or partition boundary are stitched back as neighbours.
-    stretches = ranged.select("ep_id", "er_status", "__part").mapInPandas(
-        _per_batch(), "ep_id int, part int, seq long, first_status string, last_status string, "
-                      "changes long, n long, fails long")
-    w = Window.partitionBy("ep_id").orderBy("part", "seq")
-    linked = stretches.withColumn("__prev", F.lag("last_status").over(w)).withColumn(
-        "__edge", F.when(F.col("__prev").isNotNull() & (F.col("__prev") != F.col("first_status")),
-                         1).otherwise(0))
-    agg = linked.groupBy("ep_id").agg(
-        F.sum("n").cast("long").alias("evaluations"),
-        (F.sum("changes") + F.sum("__edge")).cast("long").alias("status_changes"),
-        F.sum("fails").alias("__fails"))
+    order = ["execution_timestamp", "er_status", "failed_records_count", "er_id"]
+    rows = distinct_results(results).withColumn("__day", _day())
+    within = Window.partitionBy("ep_id", "__day").orderBy(*order)
+    status, moment = F.col("er_status"), F.struct(*order)
+    days = rows.withColumn("__flip", F.lag(status).over(within) != status).groupBy(
+        "ep_id", "__day").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("__flip").alias("flips"),
+        F.count_if(status == "Fail").alias("fails"),
+        F.min(moment)["er_status"].alias("first"), F.max(moment)["er_status"].alias("last"))
+    across = Window.partitionBy("ep_id").orderBy("__day")
+    agg = days.withColumn("__flip", F.lag("last").over(across) != F.col("first")).groupBy("ep_id").agg(
+        F.sum("n").alias("evaluations"),
+        (F.sum("flips") + F.count_if("__flip")).alias("status_changes"), F.sum("fails").alias("__fails"))
     return agg.select("ep_id", "evaluations", "status_changes",
                       (F.col("__fails") / F.col("evaluations")).cast("double").alias("fail_share"))
 
 
-def _per_batch():
-    counter = {"seq": 0}
-
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            counter["seq"] += 1
-            out = []
-            keys = pdf["ep_id"].tolist()
-            status = pdf["er_status"].tolist()
-            part = int(pdf["__part"].iloc[0])
-            start = 0
-            for i in range(1, len(keys) + 1):
-                if i == len(keys) or keys[i] != keys[start]:
-                    s = status[start:i]
-                    flips = sum(1 for a, b in zip(s, s[1:]) if a != b)
-                    out.append((keys[start], part, counter["seq"] * 1_000_000 + len(out), s[0],
-                                s[-1], flips, len(s), sum(1 for x in s if x == "Fail")))
-                    start = i
-            yield pd.DataFrame(out, columns=["ep_id", "part", "seq", "first_status",
-                                             "last_status", "changes", "n", "fails"])
-
-    return run
+def critical_streaks(results: DataFrame) -> DataFrame:
+    """Per binding: its evaluations and its longest unbroken run of critical failures.
+
+    Rows of the same time are one evaluation, a critical failure when any of them is.  Failures
+    of one streak have the same number of other evaluations before them; that number is summed
+    within each day and then over days.  Of equally long streaks the earliest counts.
+    """
+    failed = (F.col("er_status") == "Fail") & (F.col("is_critical") == "Y")
+    evaluations = results.groupBy("ep_id", "execution_timestamp").agg(
+        F.coalesce(F.bool_or(failed), F.lit(False)).alias("failed")).withColumn("__day", _day())
+    other = F.when(F.col("failed"), 0).otherwise(1)
+    within = Window.partitionBy("ep_id", "__day").orderBy("execution_timestamp")
+    earlier = Window.partitionBy("ep_id").orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    days = evaluations.groupBy("ep_id", "__day").agg(F.sum(other).alias("others")).select(
+        "ep_id", "__day", F.coalesce(F.sum("others").over(earlier), F.lit(0)).alias("before"))
+    time = F.when(F.col("failed"), F.col("execution_timestamp"))
+    streaks = evaluations.withColumn("others", F.sum(other).over(within)).join(
+        days, ["ep_id", "__day"]).groupBy("ep_id", (F.col("before") + F.col("others")).alias("streak")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("failed").alias("length"),
+        F.min(time).alias("start"), F.max(time).alias("end"))
+    longest = F.min(F.struct((-F.col("length")).alias("rank"), "start", "end"))
+    return streaks.groupBy("ep_id").agg(F.sum("n").alias("evaluations"), longest.alias("__s")).select(
+        "ep_id", "evaluations", (-F.col("__s.rank")).alias("longest_streak"),
+        F.col("__s.start").alias("streak_start"), F.col("__s.end").alias("streak_end"))
 
 
 def er_id_collisions(results: DataFrame) -> DataFrame:

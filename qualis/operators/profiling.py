@@ -5,8 +5,7 @@
   before the shuffle), then a global sum.
 * Exact column statistics: one aggregate for counts and lengths, one single-column grouping
   per column for distinct counts.
-* Approximate distinct counts: one HyperLogLog++ pass; columns whose estimate is small are
-  then counted exactly in a second pass whose state is small by construction.
+* Approximate distinct counts: one pass with a HyperLogLog sketch per column.
 * Quantiles: one ``percentile_approx`` pass per column set, rank error 1/10000.
 """
 
@@ -20,10 +19,8 @@ from pyspark.sql import types as T
 
 from qualis.functions.text import col, short_type
 
-# HyperLogLog++ relative standard deviation used for distinct estimates.
-DISTINCT_RSD = 0.005
-# Estimates at or below this are replaced by exact counts.
-EXACT_BELOW = 1000
+# Distinct-value sketches hold 2 ** SKETCH_BITS registers: a standard error below 1 %.
+SKETCH_BITS = 14
 # percentile_approx accuracy: rank error is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 
@@ -121,33 +118,14 @@ def column_stats(df: DataFrame) -> DataFrame:
         F.col("distinct_count").cast("long"), "min_length", "max_length")
 
 
-def _value_hashes(df: DataFrame) -> DataFrame:
-    """``(i, h)``: column index and 64-bit hash of each non-NULL value, one row per cell."""
-    cells = [F.struct(F.lit(i).alias("i"),
-                      F.when(col(c).isNotNull(), F.xxhash64(col(c))).alias("h"))
-             for i, c in enumerate(df.columns)]
-    return df.select(F.explode(F.array(*cells)).alias("__p")).select("__p.i", "__p.h")
-
-
 def approx_distinct(df: DataFrame) -> DataFrame:
-    """Estimated distinct non-NULL values per column; small estimates are made exact.
-
-    Cells are unpivoted to ``(column, value hash)`` and one HyperLogLog++ sketch is kept per
-    column group, so each task holds one small sketch per column whatever the column count.
-    Columns estimated at or below :data:`EXACT_BELOW` values are then counted exactly on their
-    hashes in a second aggregate whose state is small by construction.
-    """
-    names = df.columns
-    cells = _value_hashes(df)
-    est = {r.i: r.n for r in cells.groupBy("i").agg(
-        F.approx_count_distinct("h", DISTINCT_RSD).alias("n")).collect()}
-    small = [i for i in range(len(names)) if est.get(i, 0) <= EXACT_BELOW]
-    exact = {}
-    if small:
-        exact = {r.i: r.n for r in cells.where(F.col("i").isin(small) & F.col("h").isNotNull())
-                 .distinct().groupBy("i").agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows = [(c, int(exact.get(i, est.get(i, 0)))) for i, c in enumerate(names)]
-    return df.sparkSession.createDataFrame(rows, "column_name string, approx_distinct bigint")
+    """Estimated distinct non-NULL values per column, from one sketch per column in one pass."""
+    estimates = []
+    for name in df.columns:
+        hashed = F.when(col(name).isNotNull(), F.xxhash64(col(name)))
+        estimates.append(F.struct(F.lit(name).alias("column_name"), F.coalesce(
+            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS)), F.lit(0)).alias("approx_distinct")))
+    return df.agg(F.array(*estimates).alias("__e")).select(F.inline("__e"))
 
 
 def numeric_quantiles(df: DataFrame, columns: list[str], probabilities: list[float]) -> DataFrame:

@@ -23,6 +23,7 @@ Splitting
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import reduce
@@ -37,6 +38,10 @@ from qualis.functions.text import col, text_columns
 from qualis.operators.joins import salted_join
 from qualis.session import cut_lineage, unused_name
 
+log = logging.getLogger(__name__)
+
+# Column of the labelled rows with the positions of the checks that a row fails.
+FAILED_CHECKS = "__failed"
 # Copies of one distinct row regenerated by one task before the rest are spread out.
 COPY_CHUNK = 100_000
 
@@ -100,16 +105,37 @@ class Suite:
         self.data = data
         self.columns = list(data.columns)
         self.schema = data.schema
-        self.checks = [c for c in checks if c.ok]
-        self.errors = [c for c in checks if not c.ok]
+        self.n = unused_name(self.columns, "n")
+        self._table_failures = {}
+        tried = [self._tried(c) for c in checks]
+        self.checks = [c for c in tried if c.ok]
+        self.errors = [c for c in tried if not c.ok]
         self.run = run or RunContext(entity_id=-1)
         self.copies = copies
-        self.n = unused_name(self.columns, "n")
-        self.needs_distinct = any(c.kind in ("key", "records") for c in self.checks)
         self._distinct = None
         self._metrics = None
         self._labelled = None
 
+    def _tried(self, check: R.Check) -> R.Check:
+        """``check``, or an error in its place when it is a user rule that fails on this data.
+
+        User rules run once on their own, so that one that raises, even on a single value, leaves
+        the others of the suite alone.  What a table rule returns is kept for all later uses.
+        """
+        if not check.ok or check.binding.rule_name in R.BUILTIN_RULES:
+            return check
+        try:
+            if check.kind == "table":
+                columns = [col(c) for c in self.columns]
+                self._table_failures[id(check)] = cut_lineage(check.rows(self.data).groupBy(*columns).agg(
+                    F.count(F.lit(1)).alias(self.n)))
+            else:
+                self.data.agg(F.count_if(check.fails)).collect()
+        except Exception as error:
+            log.error("rule %s of binding %s: %s", check.binding.rule_name, check.binding.ep_id, error)
+            return R.Check(check.binding, R.RULE_ERROR)
+        return check
+
     # ------------------------------------------------------------------ measuring
     def distinct_rows(self) -> DataFrame:
         """Each distinct row of the input with its number of copies in column ``self.n``."""
@@ -167,6 +193,10 @@ class Suite:
         for j, key in enumerate(keys):
             frame = frame.crossJoin(F.broadcast(self._key_counts(key).agg(
                 F.count_if(F.col("__kn") > 1).alias(f"__dv{j}"))))
+        for i, c in enumerate(self.checks):
+            if c.kind == "table":
+                frame = frame.crossJoin(F.broadcast(self._table_failures[id(c)].agg(
+                    F.coalesce(F.sum(self.n), F.lit(0)).alias(self._v(i)))))
         uniq = [(i, c) for i, c in enumerate(self.checks) if c.kind in ("key", "records")]
         if uniq:
             aggs = []
@@ -179,7 +209,7 @@ class Suite:
             frame = frame.crossJoin(F.broadcast(self.labelled_rows().agg(*aggs)))
         cols = [F.col("__total")]
         for i, c in enumerate(self.checks):
-            if c.kind == "row":
+            if c.kind in ("row", "table"):
                 v = F.col(self._v(i))
                 cols += [v, v.alias(f"__f{i}")]
             elif c.kind == "gated":
@@ -199,8 +229,8 @@ class Suite:
         return self._metrics
 
     # ------------------------------------------------------------------ results
-    def _measured(self) -> DataFrame:
-        """One row per evaluated binding with its rule name, counts and message."""
+    def measured(self) -> DataFrame:
+        """One row per evaluated binding with its rule name, NULL mode, counts and message."""
         structs = []
         for i, c in enumerate(self.checks):
             b = c.binding
@@ -213,6 +243,7 @@ class Suite:
                 F.lit(b.is_critical).cast("string").alias("is_critical"),
                 F.lit(b.parameter_value).cast("string").alias("parameter_value"),
                 F.lit(b.rule_name).cast("string").alias("rule_name"),
+                F.lit(b.nulls).alias("nulls"),
                 F.col("__total").alias("total_records"),
                 f.alias("failed_records_count"),
                 v.alias("violation_count"),
@@ -228,7 +259,7 @@ class Suite:
         t = run.utc
         if not self.checks:
             return self.data.sparkSession.createDataFrame([], RESULT_SCHEMA)
-        rows = self._measured()
+        rows = self.measured()
         failed = F.col("violation_count") > 0
         path = F.lit(run.partition_path())
         return rows.select(
@@ -254,7 +285,7 @@ class Suite:
             [(c.binding.ep_id, c.binding.rule_name, ERROR) for c in self.errors], schema)
         if not self.checks:
             return error_rows
-        return self._measured().select(
+        return self.measured().select(
             "ep_id", "rule_name",
             F.when(F.col("violation_count") == 0, PASS)
             .when(F.col("is_critical") == "Y", CRITICAL_FAIL)
@@ -279,12 +310,22 @@ class Suite:
                          .select(F.col("__k").alias(f"__ok{j}"), F.lit(True).alias(flag)))
             frame = salted_join(frame, key, offending, f"__ok{j}", "left").drop(f"__ok{j}")
             flags[key] = F.coalesce(F.col(flag), F.lit(False))
-        labels, kept = [], []
+        for i, c in enumerate(self.checks):
+            if c.kind == "table":
+                failing = self._table_failures[id(c)].select(
+                    *[col(name).alias(f"__t{i}_{j}") for j, name in enumerate(self.columns)],
+                    F.lit(True).alias(f"__t{i}"))
+                same = reduce(lambda a, b: a & b, [
+                    col(name).eqNullSafe(F.col(f"__t{i}_{j}")) for j, name in enumerate(self.columns)])
+                frame = frame.join(failing, same, "left")
+        labels, failed, kept = [], [], []
         for i, c in enumerate(self.checks):
             if c.kind == "row":
                 fail = c.fails
             elif c.kind == "gated":
                 fail = c.fails | (_null_part(c) & F.col(f"__g{i}"))
+            elif c.kind == "table":
+                fail = F.col(f"__t{i}").isNotNull()
             elif c.kind == "records":
                 fail = F.col(self.n) > 1
             elif c.binding.rule_name == R.PRIMARY_KEY_CHECK:
@@ -292,15 +333,17 @@ class Suite:
             else:
                 fail = flags[c.key]
             labels.append(F.when(fail, F.lit(c.binding.label)))
+            failed.append(F.when(fail, F.lit(i)))
             if c.kind in ("key", "records"):
                 kept.append(fail.alias(f"__c{i}"))
         info = (F.array_sort(F.array_distinct(F.array_compact(F.array(*labels))))
                 if labels else F.array().cast("array<string>"))
         return frame.select(*[col(c) for c in self.columns], copies.alias(self.n),
-                            info.alias("failed_rules_info"), *kept)
+                            info.alias("failed_rules_info"),
+                            F.array_compact(F.array(*failed)).cast("array<int>").alias(FAILED_CHECKS), *kept)
 
-    def _has_records_rule(self) -> bool:
-        return any(c.kind == "records" for c in self.checks)
+    def _needs_all_rows_grouped(self) -> bool:
+        return any(c.kind in ("records", "table") for c in self.checks)
 
     def flagged_input(self) -> DataFrame:
         """Every input row (repeats kept) with its labels, copies 1; no whole-row grouping."""
@@ -310,14 +353,14 @@ class Suite:
         """Distinct labelled rows with copies ``self.n``, labels and uniqueness flags.
 
         With the duplicate-records rule every distinct row is needed (its copy count decides
-        that rule), so the whole input is grouped on every column.  Otherwise a row's labels
+        that rule), and a table rule's failing rows are matched to distinct rows, so then the whole input is grouped on every column.  Otherwise a row's labels
         depend only on its values, so only the failing rows are grouped: the whole-row shuffle
         shrinks to the rows that fail, and passing rows are never shuffled.  In that case the
         frame holds failing rows only.
         """
         if self._labelled is not None:
             return self._labelled
-        if self._has_records_rule():
+        if self._needs_all_rows_grouped():
             return self._flagged(self.distinct_rows(), F.col(self.n))
         failing = self.flagged_input().where(F.size("failed_rules_info") > 0)
         extra = [c for c in failing.columns
@@ -333,6 +376,12 @@ class Suite:
             [col(c) for c in self.columns]
         return bad.select(*cols, "failed_rules_info")
 
+    def failing_keys(self, key: str) -> DataFrame:
+        """Distinct ``(key, check)``: non-NULL values of column ``key`` in the failing rows of
+        each check, which is given by its position in ``checks``."""
+        return self.labelled_rows().where(col(key).isNotNull()).select(
+            col(key).alias("key"), F.explode(FAILED_CHECKS).alias("check")).distinct()
+
     def tagged_failures(self) -> DataFrame:
         """Each failing distinct record as text, once per label, in column ``failed_rule``."""
         bad = self.labelled_rows().where(F.size("failed_rules_info") > 0)
@@ -349,7 +398,7 @@ class Suite:
                 else F.when(invalid, 0).otherwise(F.col(self.n)))
         copies = replicate(lab.select(*[col(c) for c in self.columns], keep.alias(self.n)),
                            self.n, self.columns)
-        if self._has_records_rule():
+        if self._needs_all_rows_grouped():
             return copies
         passing = (self.flagged_input().where(F.size("failed_rules_info") == 0)
                    .select(*[col(c) for c in self.columns]))
@@ -389,6 +438,8 @@ class Suite:
             gate = self.data.agg(F.count_if(check.fails).alias("__g"))
             return (self.data.crossJoin(F.broadcast(gate))
                     .where(check.fails | (_null_part(check) & (F.col("__g") > 0))).select(*cols))
+        if check.kind == "table":
+            return replicate(self._table_failures[id(check)], self.n, self.columns)
         return self.labelled_rows().where(F.col(f"__c{i}")).select(*cols)
 
 

@@ -15,16 +15,16 @@ def _row(i, ep, status, ts, failed=0):
     return (i, ep, 1, 101, "c", "Y", None, 10, failed, status, "", "", ts, "2026", "01", "01")
 
 
-def test_flips_are_counted_across_partitions(spark):
+def test_flips_are_counted_across_days(spark):
     rng = random.Random(7)
     rows = []
     for i in range(3000):
         ep = 1 if i % 3 else rng.choice([2, 3, 4])
-        ts = f"2026-01-01 {i // 3600 % 24:02d}:{i // 60 % 60:02d}:{i % 60:02d}"
+        ts = f"2026-01-{1 + i % 5:02d} {i // 3600 % 24:02d}:{i // 60 % 60:02d}:{i % 60:02d}"
         rows.append(_row(i, ep, rng.choice(["Pass", "Fail"]), ts, rng.randint(0, 5)))
     df = spark.createDataFrame(rows, SCHEMA)
     got = {r.ep_id: (r.evaluations, r.status_changes)
-           for r in H.flapping_bindings(df, partitions=7).collect()}
+           for r in H.flapping_bindings(df).collect()}
     expected = {}
     for ep in {r[1] for r in rows}:
         seq = sorted((r[12], r[9], r[8], r[0]) for r in rows if r[1] == ep)

@@ -25,6 +25,7 @@ PAIRS = [
     (rule_jobs.duplicate_record_rows, rule_jobs.DUPLICATE_RECORD_ROWS_SQL),
     (rule_jobs.duplicate_value_rows, rule_jobs.DUPLICATE_VALUE_ROWS_SQL),
     (rule_jobs.delivered_before_shipped_rows, rule_jobs.DELIVERED_BEFORE_SHIPPED_ROWS_SQL),
+    (rule_jobs.transit_after_delivery_rows, rule_jobs.TRANSIT_AFTER_DELIVERY_ROWS_SQL),
     (suite_jobs.result_ids, suite_jobs.RESULT_IDS_SQL),
     (config_jobs.for_entity, config_jobs.FOR_ENTITY_SQL),
     (config_jobs.rules_in_use, config_jobs.RULES_IN_USE_SQL),
@@ -37,6 +38,7 @@ PAIRS = [
     (history_jobs.latest_per_binding, history_jobs.LATEST_PER_BINDING_SQL),
     (history_jobs.failure_trend, history_jobs.FAILURE_TREND_SQL),
     (history_jobs.flapping_bindings, history_jobs.FLAPPING_BINDINGS_SQL),
+    (history_jobs.critical_streaks, history_jobs.CRITICAL_STREAKS_SQL),
     (history_jobs.er_id_collisions, history_jobs.ER_ID_COLLISIONS_SQL),
     (history_jobs.path_inconsistencies, history_jobs.PATH_INCONSISTENCIES_SQL),
     (history_jobs.anomaly_flags, history_jobs.ANOMALY_FLAGS_SQL),
@@ -57,6 +59,8 @@ SF_ONLY = [
     (rule_jobs.column_length_rows, rule_jobs.COLUMN_LENGTH_ROWS_SQL),
     (feed_jobs.violations_by_account, feed_jobs.VIOLATIONS_BY_ACCOUNT_SQL),
     (feed_jobs.violations_by_source_file, feed_jobs.VIOLATIONS_BY_SOURCE_FILE_SQL),
+    (feed_jobs.quarantine_resolution, feed_jobs.QUARANTINE_RESOLUTION_SQL),
+    (suite_jobs.null_modes, suite_jobs.NULL_MODES_SQL),
     (feed_jobs.incremental_landing_run, feed_jobs.INCREMENTAL_LANDING_RUN_SQL),
     (stream_jobs.quarantine_split, stream_jobs.QUARANTINE_SPLIT_SQL),
 ]
