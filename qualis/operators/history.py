@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from qualis.operators.sequences import running_total
+
 MIN_MAD = 0.0001
 
 
@@ -82,20 +84,15 @@ def critical_streaks(results: DataFrame) -> DataFrame:
     """Per binding: its evaluations and its longest unbroken run of critical failures.
 
     Rows of the same time are one evaluation, a critical failure when any of them is.  Failures
-    of one streak have the same number of other evaluations before them; that number is summed
-    within each day and then over days.  Of equally long streaks the earliest counts.
+    of one streak have the same number of other evaluations before them.  Of equally long streaks
+    the earliest counts.
     """
     failed = (F.col("er_status") == "Fail") & (F.col("is_critical") == "Y")
     evaluations = results.groupBy("ep_id", "execution_timestamp").agg(
         F.coalesce(F.bool_or(failed), F.lit(False)).alias("failed")).withColumn("__day", _day())
-    other = F.when(F.col("failed"), 0).otherwise(1)
-    within = Window.partitionBy("ep_id", "__day").orderBy("execution_timestamp")
-    earlier = Window.partitionBy("ep_id").orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
-    days = evaluations.groupBy("ep_id", "__day").agg(F.sum(other).alias("others")).select(
-        "ep_id", "__day", F.coalesce(F.sum("others").over(earlier), F.lit(0)).alias("before"))
     time = F.when(F.col("failed"), F.col("execution_timestamp"))
-    streaks = evaluations.withColumn("others", F.sum(other).over(within)).join(
-        days, ["ep_id", "__day"]).groupBy("ep_id", (F.col("before") + F.col("others")).alias("streak")).agg(
+    streaks = running_total(evaluations, ["ep_id"], "__day", ["execution_timestamp"],
+                            F.when(F.col("failed"), 0).otherwise(1), "streak").groupBy("ep_id", "streak").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("failed").alias("length"),
         F.min(time).alias("start"), F.max(time).alias("end"))
     longest = F.min(F.struct((-F.col("length")).alias("rank"), "start", "end"))

@@ -78,6 +78,12 @@ def _document_contract(entries: DataFrame) -> DataFrame:
     ).select("doc_id", "doc_table", "received_at", "key", "columns")
 
 
+def usable_contracts(docs: DataFrame) -> DataFrame:
+    """Every received contract that declares columns, by trimmed table name; replaced ones too."""
+    return _document_contract(_entries(docs)).select(
+        F.col("doc_table").alias("table_name"), "doc_id", "received_at", "columns")
+
+
 def _latest(docs: DataFrame) -> DataFrame:
     """Per trimmed table name, the newest usable document (ties: larger doc_id)."""
     own = _document_contract(_entries(docs))
