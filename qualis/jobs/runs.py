@@ -11,9 +11,10 @@ from qualis.operators.suite import RESULT_SCHEMA
 from qualis.plans import entity_run as E
 from qualis.session import scratch_path
 from qualis.sources import sinks
-from qualis.sources.tables import path_exists
+from qualis.sources.config import Config
+from qualis.sources.tables import path_exists, read_table
 
-FEED_ENTITY = 101
+FEED_ENTITY, ACCOUNT_ENTITY = 101, 102
 
 
 def _roots(spark, output_root):
@@ -28,6 +29,21 @@ def entity_quality_run(spark, folder, entity_id: int = FEED_ENTITY, output_root:
     return E.catalog_results(spark, [outcome])
 
 
+def catalog_table_run(spark, folder, database: str, entity_id: int = ACCOUNT_ENTITY,
+                      output_root: str | None = None, run_time: datetime | None = None):
+    """Run one entity as configured in catalog tables and append its results to ``run_results`` there.
+
+    Files and contracts are read from ``folder``.  Returns the whole history; an entity that cannot
+    run adds nothing.
+    """
+    outcome = E.run_entity(spark, Config.from_catalog(spark, database), read_table(spark, folder, "contract_docs"),
+                           folder, entity_id, _roots(spark, output_root), run_time, write_results=False)
+    history = f"{database}.run_results"
+    if outcome.results is not None:
+        sinks.append_results(outcome.results, history)
+    return spark.table(history)
+
+
 def entity_run_restart(spark, folder, entity_id: int = FEED_ENTITY, run_id: str = "restart",
                        output_root: str | None = None, run_time: datetime | None = None):
     """Run (or re-run) ``run_id`` of one entity so exactly one complete copy of it remains.

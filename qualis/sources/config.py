@@ -28,6 +28,11 @@ class Config:
         return cls(read_table(spark, folder, ENTITIES), read_table(spark, folder, RULES),
                    read_table(spark, folder, BINDINGS))
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> "Config":
+        """The tables of the same names in a database of the session's catalog."""
+        return cls(*[spark.table(f"{database}.{name}") for name in (ENTITIES, RULES, BINDINGS)])
+
     def tables(self) -> dict[str, DataFrame]:
         return {ENTITIES: self.entities, RULES: self.rules, BINDINGS: self.bindings}
 

@@ -60,6 +60,16 @@ def write_results(results: DataFrame, root: str, run_id: str) -> None:
                               ["__entity", "run_id"])
 
 
+def append_results(results: DataFrame, table: str) -> None:
+    """Append result rows to a catalog table in one commit.
+
+    Rows that it holds already, from an earlier attempt of the same run, are not added again.
+    """
+    stored = results.sparkSession.table(table)
+    new = results.join(stored, ["er_id", "ep_id", "execution_timestamp"], "left_anti")
+    new.select(*stored.columns).write.insertInto(table)
+
+
 def read_results(spark, root: str) -> DataFrame:
     schema = T.StructType([*RESULT_SCHEMA.fields, T.StructField("__entity", T.IntegerType()),
                            T.StructField("run_id", T.StringType())])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from qualis.jobs import feed as feed_jobs
 from qualis.jobs import runs as run_jobs
+from qualis.jobs import suite as suite_jobs
 from qualis.plans import entity_run as E
 from qualis.plans.incremental import committed_watermark
 from qualis.sources import sinks
@@ -110,3 +111,19 @@ def test_skipped_entity_gives_empty_typed_outputs(spark, odd, scratch):
         "entity_id = 101").first().reason == "config_invalid"
     out = run_jobs.entity_run_restart(spark, odd, run_id="Q", output_root=scratch, run_time=T)
     assert out.count() == 0 and out.columns[-1] == "run_id"
+
+
+def test_run_from_catalog_tables_appends_once(spark, sf, scratch):
+    spark.sql(f"CREATE DATABASE run_from_catalog LOCATION '{scratch}/catalog'")
+    for name in ("dq_entities", "dq_rules", "dq_bindings", "run_results"):
+        spark.read.parquet(f"{sf}/{name}.parquet").write.saveAsTable(f"run_from_catalog.{name}")
+    before = spark.table("run_from_catalog.run_results").collect()
+    at = datetime(2026, 7, 1, 6, tzinfo=timezone.utc)
+    expected = sorted((r.ep_id, r.failed_records_count) for r in suite_jobs.results(spark, sf, 102).collect())
+    for _ in range(2):
+        history = run_jobs.catalog_table_run(spark, sf, "run_from_catalog", output_root=scratch, run_time=at)
+        new = history.where("execution_timestamp = '2026-07-01 06:00:00'").collect()
+        assert sorted((r.ep_id, r.failed_records_count) for r in new) == expected
+        assert history.count() == len(before) + len(new)
+    run_jobs.catalog_table_run(spark, sf, "run_from_catalog", 107, scratch, at)
+    assert spark.table("run_from_catalog.run_results").count() == len(before) + len(expected)
