@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from qualis.operators import profiling as P
 from qualis.operators.contracts import Contracts
+from qualis.operators.suggestions import suggested_bindings
 from qualis.plans.preflight import entity_data
 from qualis.sources.config import Config, for_entity
 from qualis.sources.tables import read_table
@@ -74,6 +75,11 @@ def heavy_accounts(spark, folder, table: str = FEED, share: float = 0.01):
     return P.heavy_values(read_table(spark, folder, table), "account_id", share)
 
 
+def binding_suggestions(spark, folder, tables=ENTITY_TABLES):
+    """Rule bindings that nearly all values of the entities' tables already keep to."""
+    return suggested_bindings({name: read_table(spark, folder, name) for name in tables})
+
+
 # Reference SQL (DuckDB) for the jobs above with their default parameters.
 NULL_COUNTS_SQL = """
 WITH n AS (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM shipments_raw)
