@@ -13,10 +13,12 @@ from datetime import timedelta
 
 from pyspark.sql import types as T
 
+from qualis.operators.reconcile import registered_files
 from qualis.plans.preflight import resolve_entity
 from qualis.session import scratch_path
 from qualis.sources.config import Config
-from qualis.streaming import dedup, late, monitor, quarantine
+from qualis.sources.tables import read_table
+from qualis.streaming import dedup, file_counts, late, monitor, quarantine
 from qualis.streaming.sources import table_stream
 
 FEED, FEED_ENTITY, RESULTS = "shipments_raw", 101, "run_results"
@@ -53,6 +55,18 @@ def rule_counts_hourly(spark, folder, output_root: str | None = None):
     return spark.read.parquet(os.path.join(root, "counts"))
 
 
+def quarantine_by_file(spark, folder, output_root: str | None = None):
+    """Rows and invalid rows per landing file, closed once its declared rows have arrived."""
+    root = _root(spark, output_root, "stream-files")
+    stream = table_stream(spark, folder, FEED)
+    declared = registered_files(read_table(spark, folder, "landing_manifest"), FEED_ENTITY).select(
+        "file_name", "declared_rows")
+    q = file_counts.start_file_counts(stream, _feed_checks(spark, folder, stream), declared,
+                                      os.path.join(root, "files"), os.path.join(root, "checkpoint"))
+    q.awaitTermination()
+    return file_counts.latest_file_counts(spark, os.path.join(root, "files"))
+
+
 def dedup_shipments(spark, folder, output_root: str | None = None):
     """The feed with re-delivered exact copies dropped as it streams in."""
     root = _root(spark, output_root, "stream-dedup")
@@ -114,3 +128,14 @@ WITH l AS (SELECT s.*, list_sort(list_distinct(list_filter([
 """
 
 QUARANTINE_SPLIT_SQL = _STREAM_LABELS + "SELECT * FROM l WHERE len(failed_rules_info) > 0"
+
+QUARANTINE_BY_FILE_SQL = f"""
+WITH bad AS (SELECT source_file, count(*) AS n FROM ({QUARANTINE_SPLIT_SQL}) GROUP BY source_file),
+landed AS (SELECT source_file, count(*) AS n FROM shipments_raw GROUP BY source_file),
+declared AS (SELECT file_name, arg_max(coalesce(declared_rows, -1), (arrived_at, file_id)) AS n
+             FROM landing_manifest WHERE entity_id = 101 GROUP BY file_name)
+SELECT landed.source_file AS file_name, CAST(nullif(declared.n, -1) AS INTEGER) AS declared_rows,
+       landed.n AS rows, coalesce(bad.n, 0) AS invalid_rows,
+       coalesce(landed.n >= nullif(declared.n, -1), false) AS closed
+FROM landed LEFT JOIN bad USING (source_file) LEFT JOIN declared ON file_name = landed.source_file
+"""

@@ -62,6 +62,7 @@ SF_ONLY = [
     (feed_jobs.quarantine_resolution, feed_jobs.QUARANTINE_RESOLUTION_SQL),
     (suite_jobs.null_modes, suite_jobs.NULL_MODES_SQL),
     (feed_jobs.incremental_landing_run, feed_jobs.INCREMENTAL_LANDING_RUN_SQL),
+    (stream_jobs.quarantine_by_file, stream_jobs.QUARANTINE_BY_FILE_SQL),
     (stream_jobs.quarantine_split, stream_jobs.QUARANTINE_SPLIT_SQL),
 ]
 

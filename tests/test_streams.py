@@ -3,8 +3,10 @@
 import os
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from qualis.functions import rules as R
-from qualis.streaming import dedup, late, monitor, quarantine
+from qualis.streaming import dedup, file_counts, late, monitor, quarantine
 from qualis.streaming.sources import table_stream
 
 SCHEMA = "id bigint, code string, weight double, loaded_at timestamp"
@@ -111,3 +113,18 @@ def test_monitor_alerts_once_per_critical_failure(spark, scratch):
     out = os.path.join(scratch, "alerts")
     monitor.start_monitor(stream, out, os.path.join(scratch, "ck")).awaitTermination()
     assert [r.er_id for r in monitor.alerts(spark, out, stream.schema).collect()] == [1]
+
+
+def test_files_close_when_their_declared_rows_have_arrived(spark, scratch):
+    landing, out, checkpoint = (os.path.join(scratch, x) for x in ("landing", "out", "checkpoint"))
+    declared = spark.createDataFrame([("a", 3), ("b", None)], "file_name string, declared_rows int")
+    reports = []
+    # Made-up feed rows; "code" names the landing file.
+    for i, rows in enumerate([[(1, "a", 1.0, T0), (2, "a", 50.0, T0), (3, "b", 1.0, T0)],
+                              [(4, "a", 1.0, T0)], [(4, "a", 99.0, T0), (5, "c", None, T0)]]):
+        _land(spark, landing, f"f{i}", rows)
+        stream = _stream(spark, landing).withColumn("source_file", F.col("code"))
+        file_counts.start_file_counts(stream, _checks(spark), declared, out, checkpoint).awaitTermination()
+        reports.append({r.file_name: tuple(r)[1:] for r in file_counts.latest_file_counts(spark, out).collect()})
+    assert [r["a"] for r in reports] == [(3, 2, 1, False), (3, 3, 1, True), (3, 4, 2, True)]
+    assert reports[2]["b"] == (None, 1, 0, False) and reports[2]["c"] == (None, 1, 0, False)
