@@ -110,7 +110,10 @@ def align(item: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _candidates(items: Items, found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(document, item, first word of the passage) wherever seeds agree on a place."""
+    """(document, item, first word of the passage) wherever seeds agree on a place.
+
+    Places within a quarter of the item's length after one that is returned are left to it.
+    """
     hashes, at = run_hashes(found.hashes, found.limits)
     likely = np.flatnonzero(items.present[hashes >> np.uint64(64 - TABLE_BITS)])
     hashes, at = hashes[likely], at[likely]
@@ -124,10 +127,14 @@ def _candidates(items: Items, found: Words) -> tuple[np.ndarray, np.ndarray, np.
     order = np.lexsort((start, item, document))
     document, item, start = document[order], item[order], start[order]
     # Seeds of one passage differ in place by its insertions and deletions only.
-    length = np.diff(items.limits)[item]
+    near = np.diff(items.limits)[item] // 4
     fresh = np.ones(len(start), bool)
     fresh[1:] = ((document[1:] != document[:-1]) | (item[1:] != item[:-1])
-                 | (start[1:] - start[:-1] > length[1:] // 4))
+                 | (start[1:] - start[:-1] > near[1:]))
+    # A repeated phrase can chain places over a whole document, so each chain is cut into stretches.
+    chain = np.flatnonzero(fresh)
+    stretch = (start - np.repeat(start[chain], np.diff(np.append(chain, len(start))))) // (near + 1)
+    fresh[1:] |= stretch[1:] != stretch[:-1]
     return document[fresh], item[fresh], start[fresh]
 
 
@@ -143,11 +150,14 @@ def _search(items: Items, least: float):
             for some in range(0, len(order), PAIRS_AT_ONCE):
                 document, item, start = (x[order[some:some + PAIRS_AT_ONCE]] for x in every)
                 size = lengths[item]
-                spare = int(size.max()) // 2
+                # More added words than this put the score below the least one.
+                spare = np.ceil(2 * (1 - least) * size).astype(np.int64)
+                width = size + size // 4 + 2 * spare
                 cells = np.arange(size.max())
                 texts = padded_items[np.where(cells < size[:, None], items.limits[item][:, None] + cells, -1)]
-                at = start[:, None] - spare + np.arange(size.max() + 2 * spare)
-                inside = (at >= found.limits[document][:, None]) & (at < found.limits[document + 1][:, None])
+                at = (start - spare)[:, None] + np.arange(width.max())
+                upto = np.minimum(found.limits[document + 1], start - spare + width)
+                inside = (at >= found.limits[document][:, None]) & (at < upto[:, None])
                 window = np.where(inside, found.hashes[np.clip(at, 0, len(found.hashes) - 1)], np.uint64(0))
                 best, end = align(texts, window)
                 score = best / (MATCH * size)

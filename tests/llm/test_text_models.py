@@ -96,6 +96,19 @@ def test_leaks_are_found_when_edited(spark):
     assert all(r.score == 1 for r in found if r.doc_id < 20)
 
 
+def test_leaks_are_found_behind_repeated_phrases(spark):
+    # A made-up item, copied after its first words were repeated, and with many words added inside.
+    chance = random.Random(3)
+    text = lambda n: [f"w{chance.randrange(5000)}" for _ in range(n)]
+    item = text(40)
+    repeated = [w for _ in range(10) for w in item[:3] + text(7)]
+    rows = [(1, repeated + item), (2, repeated), (3, text(60) + item[:20] + text(36) + item[20:] + text(60))]
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r.score, r.last_word) for r in decontamination.contaminated(documents, benchmark).collect()}
+    assert found == {1: (1.0, 139), 3: ((80 - 36) / 80, 60 + 76 - 1)}
+
+
 def test_mix_meets_its_targets(spark, odd):
     found = mixing.source_mix(spark, odd)
     assert found.count() == spark.read.parquet(f"{odd}/documents.parquet").count()
