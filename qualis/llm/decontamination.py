@@ -6,7 +6,6 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ TABLE_BITS = 22
 class Items:
     """Benchmark items of one pass: their words in a row, and their seeds in order of hash."""
 
-    ids: np.ndarray
+    ids: pa.RecordBatch
     hashes: np.ndarray
     limits: np.ndarray
     seeds: np.ndarray
@@ -50,10 +49,10 @@ def run_hashes(hashes: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.n
     return total[at], at
 
 
-def _read_items(rows: pd.DataFrame) -> tuple[np.ndarray, Words]:
-    batch = pa.RecordBatch.from_pandas(rows[["id", "text"]], preserve_index=False)
+def _read_items(rows: pa.Table) -> tuple[pa.RecordBatch, Words]:
+    batch = rows.combine_chunks().to_batches()[0]
     blocks = list(text_blocks([batch], size=1 << 40))
-    return rows["id"].to_numpy(), words(blocks[0])
+    return batch.select(["id", "unnamed"]), words(blocks[0])
 
 
 def _count_known(known: np.ndarray):
@@ -70,7 +69,7 @@ def _count_known(known: np.ndarray):
     return run
 
 
-def _prepare(ids: np.ndarray, found: Words, known: np.ndarray, rate: np.ndarray) -> Items:
+def _prepare(ids: pa.RecordBatch, found: Words, known: np.ndarray, rate: np.ndarray) -> Items:
     """Choose each item's seeds: its rare runs, and at least the rarest quarter of its runs."""
     hashes, at = run_hashes(found.hashes, found.limits)
     rates = np.log(np.maximum(rate[np.searchsorted(known, found.hashes)], 1e-12))
@@ -164,8 +163,9 @@ def _search(items: Items, least: float):
                 hit = np.flatnonzero(score >= least)
                 last = at[hit, np.maximum(end[hit] - 1, 0)] - found.limits[document[hit]]
                 yield pa.RecordBatch.from_arrays(
-                    [block.rows.column(0).take(pa.array(document[hit])), pa.array(items.ids[item[hit]]),
-                     pa.array(score[hit]), pa.array(last)], ["id", "item_id", "score", "last_word"])
+                    [block.rows.column(0).take(pa.array(document[hit])),
+                     *items.ids.take(pa.array(item[hit])).columns, pa.array(score[hit]), pa.array(last)],
+                    ["id", "item_id", "unnamed", "score", "last_word"])
     return run
 
 
@@ -178,16 +178,17 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least: float = 0.5,
     are returned, each once, with ``last_word``, the number of the document's word where the
     passage ends.  Items are taken in passes of ``ITEMS_AT_ONCE`` against all documents, so what is
     broadcast is bounded, no document is shuffled and a passage that sits in a third of them meets
-    no hot key.  NULL or blank texts, and items of fewer than ``RUN`` words, match nothing.
+    no hot key.  NULL or blank texts, and items of fewer than ``RUN`` words, match nothing.  Items
+    without an id are told apart by their texts, and their pairs have a NULL ``item_id``.
     """
     source = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
     wanted = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text")).where(
-        "id is not null and text is not null")
+        "text is not null").withColumn("unnamed", F.when(F.col("id").isNull(), F.xxhash64("text")))
     passes = max(1, -(-wanted.count() // ITEMS_AT_ONCE))
     wanted = wanted.withColumn("pass", F.pmod(F.xxhash64("id", "text"), F.lit(passes)))
     found = []
     for number in range(passes):
-        rows = wanted.where(F.col("pass") == number).select("id", "text").toPandas()
+        rows = wanted.where(F.col("pass") == number).select("id", "unnamed", "text").toArrow()
         if not len(rows):
             continue
         ids, texts = _read_items(rows)
@@ -198,14 +199,14 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, least: float = 0.5,
             "word").agg(F.sum("n").alias("n")).orderBy("word").toPandas()["n"].to_numpy(float)
         rate = counts[1:] / max(counts[0], 1) if len(counts) else np.zeros(len(known))
         found.append(source.mapInArrow(_search(_prepare(ids, texts, known, rate), least),
-                                       "id long, item_id long, score double, last_word long"))
+                                       "id long, item_id long, unnamed long, score double, last_word long"))
     if not found:
         return source.sparkSession.createDataFrame(
             [], f"{id} long, item_id long, score double, last_word long")
     hits = found[0]
     for more in found[1:]:
         hits = hits.union(more)
-    return hits.groupBy("id", "item_id").agg(
+    return hits.groupBy("id", "item_id", "unnamed").agg(
         F.max(F.struct("score", "last_word")).alias("best")).select(
         F.col("id").alias(id), "item_id", "best.score", "best.last_word")
 

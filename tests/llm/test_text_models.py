@@ -109,6 +109,15 @@ def test_leaks_are_found_behind_repeated_phrases(spark):
     assert found == {1: (1.0, 139), 3: ((80 - 36) / 80, 60 + 76 - 1)}
 
 
+def test_leaks_of_items_without_ids(spark):
+    # Made-up items; two of them have no id, and the third's id is no exact floating-point number.
+    items = [" ".join(f"{name}{i}" for i in range(20)) for name in "abc"]
+    benchmark = spark.createDataFrame([(None, items[0]), (None, items[1]), (2**53 + 1, items[2])], "item_id long, text string")
+    documents = spark.createDataFrame([(1, " ".join(items)), (2, items[1]), (3, "a b c d")], "doc_id long, text string")
+    found = [(r.doc_id, r.item_id) for r in decontamination.contaminated(documents, benchmark).collect()]
+    assert sorted(found, key=str) == [(1, 2**53 + 1), (1, None), (1, None), (2, None)]
+
+
 def test_mix_meets_its_targets(spark, odd):
     found = mixing.source_mix(spark, odd)
     assert found.count() == spark.read.parquet(f"{odd}/documents.parquet").count()
