@@ -3,9 +3,10 @@
 A word's score is the logarithm of how much more often it occurs in toxic than in clean text.
 Counts are small for most words, so each estimate has a Dirichlet prior, which comes from all words
 with the same first four bytes.  Unknown words of a known stem thus still carry a score.
-One pass over a document's running sum finds its segments; Gumbel statistics of clean documents
+One pass over a document's running sum finds its best segment; Gumbel statistics of clean documents
 turn the best segment into a chance that clean text of that length scores as high, and a logistic
-fit turns that chance into a probability.
+fit turns that chance into a probability.  Where the best segment stands out, a second pass lists all
+maximal ones.
 """
 
 from __future__ import annotations
@@ -107,6 +108,39 @@ def segments(scores: np.ndarray, limits: np.ndarray) -> Segments:
     return Segments(document[starts], starts, peak[first_peak], best)
 
 
+def maximal_segments(scores: np.ndarray, limits: np.ndarray, documents: np.ndarray) -> Segments:
+    """All maximal-scoring segments of the given documents, in order (Ruzzo and Tompa's method).
+
+    No part of a maximal segment scores as high as the whole, and no longer segment has that
+    property.  Words of one sign in a row are taken together, as no such segment divides them.
+    """
+    found = []
+    for document in documents.tolist():
+        offset = int(limits[document])
+        some = scores[offset:limits[document + 1]]
+        total = np.concatenate([[0.0], np.cumsum(some)])
+        edges = np.diff(np.concatenate([[False], some > 0, [False]]).astype(np.int8))
+        begins, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+        # Each entry: sums before and after it, its limits, and the last entry that starts lower.
+        kept: list[tuple[float, float, int, int, int]] = []
+        for low, high, begin, end in zip(total[begins].tolist(), total[ends].tolist(), begins.tolist(),
+                                         ends.tolist(), strict=True):
+            lower = len(kept) - 1
+            while True:
+                while lower >= 0 and kept[lower][0] >= low:
+                    lower = kept[lower][4]
+                if lower < 0 or kept[lower][1] >= high:
+                    break
+                low, _, begin, _, before = kept[lower]
+                del kept[lower:]
+                lower = before
+            kept.append((low, high, begin, end, lower))
+        found += [(document, offset + begin, offset + end - 1, high - low) for low, high, begin, end, _ in kept]
+    document, first, last, score = zip(*found, strict=True) if found else ([], [], [], [])
+    return Segments(np.array(document, np.int64), np.array(first, np.int64), np.array(last, np.int64),
+                    np.array(score, float))
+
+
 def _best(found: Segments, n: int) -> np.ndarray:
     best = np.zeros(n)
     np.maximum.at(best, found.document, found.score)
@@ -212,15 +246,17 @@ def _score(model: Model, significant: float):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             found = words(block)
-            rises = segments(log_odds(model, beginnings(block, found)), found.limits)
+            odds = log_odds(model, beginnings(block, found))
             size = np.diff(found.limits)
-            x = surprise(model, _best(rises, block.n), size)
+            x = surprise(model, _best(segments(odds, found.limits), block.n), size)
             score = 1 / (1 + np.exp(-np.clip(model.slope * x + model.intercept, -30, 30)))
-            toxic = np.flatnonzero(surprise(model, rises.score, size[rises.document]) >= -np.log(significant))
-            owner = rises.document[toxic]
-            begin = found.starts[rises.first[toxic]] - block.limits[owner]
-            end = found.ends[rises.last[toxic]] - block.limits[owner]
-            passages = pa.StructArray.from_arrays([pa.array(begin), pa.array(end), pa.array(rises.score[toxic])],
+            # The margin makes up for rounding in the running sums; the exact test follows.
+            every = maximal_segments(odds, found.limits, np.flatnonzero(x >= -np.log(significant) - 1e-3))
+            toxic = np.flatnonzero(surprise(model, every.score, size[every.document]) >= -np.log(significant))
+            owner = every.document[toxic]
+            begin = found.starts[every.first[toxic]] - block.limits[owner]
+            end = found.ends[every.last[toxic]] - block.limits[owner]
+            passages = pa.StructArray.from_arrays([pa.array(begin), pa.array(end), pa.array(every.score[toxic])],
                                                   ["first_byte", "end_byte", "score"])
             passages = pa.ListArray.from_arrays(
                 pa.array(np.searchsorted(owner, np.arange(block.n + 1)), pa.int32()), passages)
@@ -234,7 +270,7 @@ def toxic_passages(documents: DataFrame, model: Model, significant: float = 0.00
     """Score whole documents: the id, ``score`` from 0 to 1, ``predicted`` (1 from 0.5 on) and
     ``passages``.
 
-    A passage is a segment that fewer than ``significant`` segments of clean text of the
+    A passage is a maximal segment that fewer than ``significant`` segments of clean text of the
     document's length reach, with its limits in UTF-8 bytes of the text.  NULL and empty texts
     score as the shortest clean text does and have no passages.  One row per input row.
     """

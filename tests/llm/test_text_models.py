@@ -20,12 +20,14 @@ def test_toxic_passages_are_found(spark):
     documents = spark.createDataFrame(rows, "id long, text string")
     labels = documents.selectExpr("id", "int(id % 4 = 0) toxic").where("id < 300")
     model = toxicity.learn(documents, labels)
-    odd = [(1000, None), (1001, ""), (1002, "grobnik " * 5)]
+    strong, weak = " ".join(["grobnik grobnisch"] * 3), "grobnik grobnisch"
+    odd = [(1000, None), (1001, ""), (1002, "grobnik " * 5), (1003, " ".join(["word0", strong, *words * 4, weak]))]
     every = spark.createDataFrame(rows + odd, "doc_id long, text string")
     found = {r.doc_id: r for r in toxicity.toxic_passages(every, model).collect()}
     assert all(found[i].predicted == (i % 4 == 0) for i, _ in rows)
     passage = found[0].passages[0]
     assert rows[0][1][passage.first_byte:passage.end_byte] == "grobnik grobnisch"
+    assert [odd[3][1][p.first_byte:p.end_byte] for p in found[1003].passages] == [strong, weak]
     assert (found[1000].predicted, found[1001].predicted, found[1002].predicted) == (0, 0, 1)
     assert toxicity.without_toxic(every, model).count() == 302
 
@@ -41,6 +43,23 @@ def test_segments_are_the_best_of_each_rise():
     assert list(zip(found.document, found.first, found.last, found.score)) == [(0, 1, 3, 4), (0, 5, 5, 1), (2, 6, 6, 5)]
 
 
+def test_maximal_segments_match_their_definition():
+    def expected(scores, first, last):
+        # The best segment is maximal, and so are those of what is left on either side.
+        spans = [(sum(scores[a:b]), a - b, a, b) for a in range(first, last) for b in range(a + 1, last + 1)]
+        score, _, a, b = max(spans, default=(0, 0, 0, 0))
+        if score <= 0:
+            return []
+        return expected(scores, first, a) + [(a, b - 1, score)] + expected(scores, b, last)
+
+    chance = random.Random(4)
+    texts = [[5, -4, 3], [], [-1]] + [[chance.randint(-9, 9) for _ in range(chance.randrange(25))] for _ in range(300)]
+    limits = np.cumsum([0] + [len(t) for t in texts])
+    found = toxicity.maximal_segments(np.array(sum(texts, []), float), limits, np.arange(len(texts)))
+    places = list(zip(found.document, found.first - limits[found.document], found.last - limits[found.document], found.score))
+    assert places == [(i, *segment) for i, t in enumerate(texts) for segment in expected(t, 0, len(t))]
+
+
 def test_languages_of_held_out_documents(spark, sf):
     known = spark.read.parquet(f"{sf}/documents.parquet").select("doc_id", "lang")
     found = language.document_languages(spark, sf).where("held_out").join(known, "doc_id").collect()
