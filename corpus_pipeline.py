@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from qualis.llm import decontamination, exact_dedup, mixing, near_dedup, toxicity
 from qualis.session import scratch_path
 from qualis.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id is not among ``ids``; those without an id stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add a key that rows without an id have too, and that different texts of one id do not share."""
+    return docs.withColumn("__key", F.xxhash64("doc_id", "text"))
+
+
+def _without(keyed: DataFrame, found: DataFrame) -> DataFrame:
+    """Documents whose key is not among those ``found``."""
+    return keyed.join(found.select("__key").distinct(), "__key", "left_anti").drop("__key")
 
 
 def drop_toxic(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,13 +31,22 @@ def drop_exact_copies(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, by five-word shingles at 80 % overlap."""
-    return _without(docs, near_dedup.similar_documents(docs).where("not kept"))
+    """The document with the least id of each group of near duplicates, by five-word shingles at
+    80 % overlap."""
+    keyed = _keyed(docs)
+    similar = near_dedup.similar_documents(keyed, id="__key")
+    groups = similar.where("not kept").select("component_id").distinct()
+    members = similar.join(groups, "component_id").select("component_id", "__key").join(
+        keyed.select("__key", "doc_id"), "__key")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__key")).alias("first")).select("first.__key")
+    return _without(keyed, members.join(first, "__key", "left_anti"))
 
 
 def drop_benchmark_leaks(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of ``benchmark``, copied or edited."""
-    return _without(docs, decontamination.contaminated(docs, read_table(spark, sf_dir, "benchmark")))
+    keyed = _keyed(docs)
+    return _without(keyed, decontamination.contaminated(keyed, read_table(spark, sf_dir, "benchmark"), id="__key"))
 
 
 def mix(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
