@@ -20,11 +20,15 @@ class Runs:
     limits: np.ndarray
 
 
-def runs(block: Block, member: np.ndarray) -> Runs:
-    """Every longest run of bytes for which the table ``member`` is true, within one document."""
-    inside = np.zeros(len(block.data) + 2, bool)
-    inside[1:-1] = member[block.data]
-    fresh = np.zeros(len(block.data) + 1, bool)
+def runs(block: Block, kinds: np.ndarray) -> Runs:
+    """Every longest run of bytes whose kind, by the table ``kinds``, is not 0, within one document.
+
+    A run also ends where a byte of kind 1 and one of kind 2 meet.
+    """
+    kind = np.zeros(len(block.data) + 2, np.uint8)
+    kind[1:-1] = kinds[block.data]
+    inside = kind > 0
+    fresh = kind[1:] * kind[:-1] == 2
     fresh[block.limits] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | fresh))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | fresh))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from functools import cache
 
 import numpy as np
@@ -21,12 +22,14 @@ from tokenizers import Tokenizer
 
 from qualis.llm.runs import runs, spread
 from qualis.llm.tables import Scratch
-from qualis.llm.text import IS_SPACE, text_blocks
+from qualis.llm.text import IS_SPACE, LOWER, Block, text_blocks
 from qualis.session import cut_lineage
 from qualis.sources.tables import read_table
 
 END = 1
-FILE_BYTES = 256 << 20
+FILE_BYTES = 64 << 20
+KNOWN_STRETCHES = 1 << 19
+SIGNS = '.,;:!?*&$()"'
 SCHEMA = "doc_id long, part int, position long, n_tokens long, ids array<int>"
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
@@ -41,24 +44,72 @@ def _tokenizer(definition: str) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
-def _encode(definition: str, end: int):
-    """Encode sorted documents and count the ids before each within its partition.
+def stretch_kinds(tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray] | None:
+    """How to cut texts into stretches that can be encoded one by one: kinds of bytes for ``runs``, and
+    the byte to read for each byte.
 
-    White space never joins what it separates, so every distinct stretch between it is encoded once
-    a block and the ids of a document are those of its stretches in order.
+    None if white space is encoded too.  Where the tokenizer parts words from the signs in ``SIGNS``, so
+    do the kinds, and where it ignores case, capital letters are read as small ones.
     """
+    ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    if ids(" one  Two\t\n3. ") != ids("one") + ids("Two") + ids("3."):
+        return None
+    kinds = np.where(IS_SPACE, 0, 3).astype(np.uint8)
+    if all(ids(f"a{sign}b{sign}{SIGNS}1") == ids("a") + ids(sign) + ids("b") + ids(sign + SIGNS) + ids("1") for sign in SIGNS):
+        kinds[[c for c in range(128) if chr(c).isalnum()]] = 1
+        kinds[list(SIGNS.encode())] = 2
+    letters = "".join(map(chr, range(65, 91)))
+    return kinds, LOWER if ids(letters) == ids(letters.lower()) else np.arange(256, dtype=np.uint8)
+
+
+class _Stretches:
+    """Token ids of whole texts, put together from those of their stretches.
+
+    Every distinct stretch is encoded once, until ``KNOWN_STRETCHES`` are held.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, kinds: np.ndarray, read_as: np.ndarray):
+        self.tokenizer, self.kinds, self.read_as, self.known = tokenizer, kinds, read_as, {}
+
+    def __call__(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        found = runs(replace(block, data=self.read_as[block.data]), self.kinds)
+        stretches = found.values.to_pylist()
+        if len(self.known) > KNOWN_STRETCHES:
+            self.known = {}
+        new = [s for s in stretches if s not in self.known]
+        encoded = self.tokenizer.encode_batch_fast([s.decode() for s in new], add_special_tokens=False)
+        self.known.update((s, np.array(e.ids, np.int32).tobytes()) for s, e in zip(new, encoded, strict=True))
+        packed = [self.known[s] for s in stretches]
+        lengths = np.array([len(p) // 4 for p in packed], np.int64)
+        sizes = lengths[found.codes]
+        ids = np.frombuffer(b"".join(packed), np.int32)[spread((np.cumsum(lengths) - lengths)[found.codes], sizes)]
+        return ids, np.concatenate([[0], np.cumsum(sizes)])[found.limits]
+
+
+class _Whole:
+    """Token ids of whole texts, for tokenizers that encode white space too."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+
+    def __call__(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        texts = [block.data[a:b].tobytes().decode() for a, b in zip(block.limits[:-1], block.limits[1:], strict=True)]
+        encoded = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate(encoded), np.cumsum([0, *map(len, encoded)])
+
+
+def _encode(definition: str, end: int):
+    """Encode sorted documents and count the ids before each within its partition."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part, position = _tokenizer(definition), TaskContext.get().partitionId(), 0
+        cuts, whole = stretch_kinds(tokenizer), _Whole(tokenizer)
+        stretches = _Stretches(tokenizer, *cuts) if cuts else whole
+        special = [token.content.lower().encode() for token in tokenizer.get_added_tokens_decoder().values()]
         for block in text_blocks(batches):
-            found = runs(block, ~IS_SPACE)
-            words = found.values.cast(pa.large_string()).to_pylist()
-            encoded = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)] + [[end]]
-            lengths = np.array([len(ids) for ids in encoded])
-            table = np.array([i for ids in encoded for i in ids], np.int32)
-            codes = np.insert(found.codes, found.limits[1:], len(words))
-            sizes = lengths[codes]
-            ids = table[spread((np.cumsum(lengths) - lengths)[codes], sizes)]
-            limits = np.concatenate([[0], np.cumsum(sizes)])[found.limits + np.arange(len(found.limits))]
+            text = LOWER[block.data].tobytes()
+            # A special token's name in a text is one token, which cutting or folding case could hide.
+            ids, limits = (whole if any(name in text for name in special) else stretches)(block)
+            ids, limits = np.insert(ids, limits[1:], end), limits + np.arange(len(limits))
             yield pa.RecordBatch.from_arrays([
                 block.rows.column(0), pa.array(np.full(block.n, part, np.int32)),
                 pa.array(position + limits[:-1]), pa.array(np.diff(limits)),
@@ -73,7 +124,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end: in
     """Encode every text and write the ids, each document's followed by ``end``, to ``folder``.
 
     ``tokenizer`` is the path of a definition for the ``tokenizers`` library, read here and sent to
-    the tasks; it must drop or split at white space.  A NULL text is empty.  Documents are in
+    the tasks.  A NULL text is empty.  Documents are in
     ascending order of id, those without one first, and rows that share an id in the order of a hash
     of their text, so that a frequent id fills no task.  Other columns are not looked at.  Files hold
     about ``file_bytes`` of text; a very long text is one row, however long.
@@ -83,8 +134,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end: in
     source = documents.select(F.col(id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"),
                               F.xxhash64(text).alias("hash"))
     total = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    ordered = source.repartitionByRange(int(total // file_bytes) + documents.sparkSession.sparkContext.defaultParallelism,
-                                        "doc_id", "hash").sortWithinPartitions("doc_id", "hash")
+    ordered = source.repartitionByRange(int(total // file_bytes) + 1, "doc_id", "hash").sortWithinPartitions(
+        "doc_id", "hash")
     ordered.select("doc_id", "text").mapInArrow(_encode(definition, end), SCHEMA).write.options(
         **ORC_OPTIONS).orc(folder)
 
