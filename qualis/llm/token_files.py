@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +30,8 @@ from qualis.sources.tables import read_table
 
 END = 1
 FILE_BYTES = 64 << 20
-KNOWN_STRETCHES = 1 << 19
+BLOCK_BYTES, ENCODED_AT_ONCE = 4 << 20, 1 << 13
+KNOWN_STRETCHES = 1 << 20
 SIGNS = '.,;:!?*&$()"'
 SCHEMA = "doc_id long, part int, position long, n_tokens long, ids array<int>"
 ORC_OPTIONS = {
@@ -39,11 +42,6 @@ ORC_OPTIONS = {
 }
 
 
-@cache
-def _tokenizer(definition: str) -> Tokenizer:
-    return Tokenizer.from_str(definition)
-
-
 def stretch_kinds(tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray] | None:
     """How to cut texts into stretches that can be encoded one by one: kinds of bytes for ``runs``, and
     the byte to read for each byte.
@@ -65,25 +63,41 @@ def stretch_kinds(tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray] | None:
 class _Stretches:
     """Token ids of whole texts, put together from those of their stretches.
 
-    Every distinct stretch is encoded once, until ``KNOWN_STRETCHES`` are held.
+    Every distinct stretch is encoded once, until ``KNOWN_STRETCHES`` are held; tasks that follow one
+    another in a process share them.  ``known`` holds the stretches, and ``table`` from ``limits[i]`` to
+    ``limits[i + 1]`` the ids of stretch i.
     """
 
     def __init__(self, tokenizer: Tokenizer, kinds: np.ndarray, read_as: np.ndarray):
-        self.tokenizer, self.kinds, self.read_as, self.known = tokenizer, kinds, read_as, {}
+        self.tokenizer, self.kinds, self.read_as = tokenizer, kinds, read_as
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.table, self.limits = pa.array([], pa.large_binary()), np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _learn(self, stretches: pa.Array) -> None:
+        encoded: list[list[int]] = []
+        for start in range(0, len(stretches), ENCODED_AT_ONCE):
+            words = stretches.slice(start, ENCODED_AT_ONCE).cast(pa.large_string()).to_pylist()
+            encoded += [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        self.table = np.concatenate([self.table, np.fromiter(chain.from_iterable(encoded), np.int32, int(lengths.sum()))])
+        self.limits = np.concatenate([self.limits, self.limits[-1] + np.cumsum(lengths)])
+        self.known = pa.concat_arrays([self.known, stretches])
 
     def __call__(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         found = runs(replace(block, data=self.read_as[block.data]), self.kinds)
-        stretches = found.values.to_pylist()
         if len(self.known) > KNOWN_STRETCHES:
-            self.known = {}
-        new = [s for s in stretches if s not in self.known]
-        encoded = self.tokenizer.encode_batch_fast([s.decode() for s in new], add_special_tokens=False)
-        self.known.update((s, np.array(e.ids, np.int32).tobytes()) for s, e in zip(new, encoded, strict=True))
-        packed = [self.known[s] for s in stretches]
-        lengths = np.array([len(p) // 4 for p in packed], np.int64)
-        sizes = lengths[found.codes]
-        ids = np.frombuffer(b"".join(packed), np.int32)[spread((np.cumsum(lengths) - lengths)[found.codes], sizes)]
-        return ids, np.concatenate([[0], np.cumsum(sizes)])[found.limits]
+            self._forget()
+        place = pc.index_in(found.values, value_set=self.known)
+        size = len(self.known)
+        self._learn(found.values.filter(place.is_null()))
+        place = place.to_numpy(zero_copy_only=False)
+        new = np.isnan(place) if place.dtype.kind == "f" else np.zeros(len(place), bool)
+        place = np.where(new, size + np.cumsum(new) - 1, place).astype(np.int64)[found.codes]
+        sizes = np.diff(self.limits)[place]
+        return (self.table[spread(self.limits[place], sizes)],
+                np.concatenate([[0], np.cumsum(sizes)])[found.limits])
 
 
 class _Whole:
@@ -98,14 +112,22 @@ class _Whole:
         return np.concatenate(encoded), np.cumsum([0, *map(len, encoded)])
 
 
+@cache
+def _encoders(definition: str) -> tuple[Callable, Callable, list[bytes]]:
+    """Encoders of blocks, by stretches and of whole texts, and the names of special tokens."""
+    tokenizer = Tokenizer.from_str(definition)
+    cuts, whole = stretch_kinds(tokenizer), _Whole(tokenizer)
+    special = [token.content.lower().encode() for token in tokenizer.get_added_tokens_decoder().values()]
+    return _Stretches(tokenizer, *cuts) if cuts else whole, whole, special
+
+
 def _encode(definition: str, end: int):
     """Encode sorted documents and count the ids before each within its partition."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, position = _tokenizer(definition), TaskContext.get().partitionId(), 0
-        cuts, whole = stretch_kinds(tokenizer), _Whole(tokenizer)
-        stretches = _Stretches(tokenizer, *cuts) if cuts else whole
-        special = [token.content.lower().encode() for token in tokenizer.get_added_tokens_decoder().values()]
-        for block in text_blocks(batches):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has its task already
+        stretches, whole, special = _encoders(definition)
+        part, position = TaskContext.get().partitionId(), 0
+        for block in text_blocks(batches, size=BLOCK_BYTES):
             text = LOWER[block.data].tobytes()
             # A special token's name in a text is one token, which cutting or folding case could hide.
             ids, limits = (whole if any(name in text for name in special) else stretches)(block)
