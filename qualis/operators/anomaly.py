@@ -16,6 +16,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qualis.functions.text import col
+from qualis.operators.joins import salted_join
+
 # Scale turning a median absolute deviation into a standard-deviation equivalent (normal data).
 MAD_TO_SIGMA = 1.4826
 FLOOR = 1e-6
@@ -40,15 +43,16 @@ def anomaly_scores(feed: DataFrame, group: str = "carrier_code") -> DataFrame:
     """Every feed row with ``anomaly_score`` and ``anomaly_feature`` (NULL without features)."""
     feats = features(feed)
     names = list(feats)
-    x = feed.select("*", *[e.alias(f"__x_{n}") for n, e in feats.items()])
-    med = x.groupBy(group).agg(*[F.percentile_approx(f"__x_{n}", 0.5, ACCURACY).alias(f"__m_{n}")
-                                 for n in names])
-    dev = x.select(group, *[f"__x_{n}" for n in names]).join(med, group, "left").select(
-        group, *[F.abs(F.col(f"__x_{n}") - F.col(f"__m_{n}")).alias(f"__d_{n}") for n in names])
-    mad = dev.groupBy(group).agg(*[F.percentile_approx(f"__d_{n}", 0.5, ACCURACY)
+    # NULL is a group of its own, so it is written as a key that joins can match.
+    key = F.coalesce(F.concat(F.lit("="), col(group).cast("string")), F.lit(""))
+    x = feed.select("*", *[e.alias(f"__x_{n}") for n, e in feats.items()], key.alias("__group"))
+    med = x.groupBy(F.col("__group").alias("__g")).agg(
+        *[F.percentile_approx(f"__x_{n}", 0.5, ACCURACY).alias(f"__m_{n}") for n in names])
+    dev = salted_join(x.select("__group", *[f"__x_{n}" for n in names]), "__group", med, "__g", "left").select(
+        "__g", *[F.abs(F.col(f"__x_{n}") - F.col(f"__m_{n}")).alias(f"__d_{n}") for n in names])
+    mad = dev.groupBy("__g").agg(*[F.percentile_approx(f"__d_{n}", 0.5, ACCURACY)
                                    .alias(f"__s_{n}") for n in names])
-    stats = med.join(mad, group, "left")
-    scored = x.join(stats, feed[group].eqNullSafe(stats[group]), "left").drop(stats[group])
+    scored = salted_join(x, "__group", med.join(mad, "__g"), "__g", "left")
     z = {n: F.abs(F.col(f"__x_{n}") - F.col(f"__m_{n}")) /
          (F.lit(MAD_TO_SIGMA) * F.greatest(F.col(f"__s_{n}"), F.lit(FLOOR))) for n in names}
     best = reduce(lambda a, b: F.greatest(a, b), [F.struct(z[n].alias("z"), F.lit(n).alias("f"))

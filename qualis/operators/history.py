@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from qualis.operators.joins import salted_join
 from qualis.operators.sequences import running_total
 
 MIN_MAD = 0.0001
@@ -140,11 +141,11 @@ def anomaly_flags(results: DataFrame, k: float = 5.0) -> DataFrame:
     rows = distinct_results(results).withColumn(
         "ratio", F.when(F.col("total_records") == 0, F.lit(0.0))
         .otherwise(F.col("failed_records_count") / F.col("total_records")).cast("double"))
-    med = rows.groupBy("ep_id").agg(F.percentile("ratio", 0.5).alias("median_ratio"))
-    dev = (rows.join(med, "ep_id")
+    med = rows.groupBy(F.col("ep_id").alias("__ep")).agg(F.percentile("ratio", 0.5).alias("median_ratio"))
+    dev = (salted_join(rows, "ep_id", med, "__ep", "left", results).drop("__ep")
            .withColumn("__dev", F.abs(F.col("ratio") - F.col("median_ratio"))))
-    mad = dev.groupBy("ep_id").agg(F.percentile("__dev", 0.5).alias("mad"))
-    flagged = dev.join(mad, "ep_id").where(
+    mad = dev.groupBy(F.col("ep_id").alias("__ep")).agg(F.percentile("__dev", 0.5).alias("mad"))
+    flagged = salted_join(dev, "ep_id", mad, "__ep", "left", results).where(
         F.col("ratio") > F.col("median_ratio") + F.lit(k) * F.greatest(F.col("mad"), F.lit(MIN_MAD)))
     return flagged.select("er_id", "ep_id", "execution_timestamp", "ratio",
                           F.col("median_ratio").cast("double"), F.col("mad").cast("double"))

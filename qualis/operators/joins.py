@@ -6,19 +6,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qualis.functions.text import col
+from qualis.session import unused_name
 
-SALTS = 16
+# A key is frequent when it holds more than one of so many equal shares of the rows, so there are
+# fewer frequent keys than shares, whatever the table's size.
+SHARES = 10_000
 
 
-def salted_join(rows: DataFrame, key: str, lookup: DataFrame, lookup_key: str, how: str) -> DataFrame:
+def frequent_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Keys with more than one share of ``rows``: ``__frequent`` and ``__shares``, how many they hold.
+
+    At most ``SHARES`` rows, which makes them safe to broadcast.
+    """
+    counts = rows.groupBy(col(key).alias("__frequent")).agg(F.count(F.lit(1)).alias("__n"))
+    total = counts.agg(F.sum("__n").alias("__all"))
+    shares = F.ceil(F.col("__n") * F.lit(float(SHARES)) / F.col("__all")).cast("int")
+    return counts.where(F.col("__frequent").isNotNull()).crossJoin(F.broadcast(total)).select(
+        "__frequent", shares.alias("__shares")).where("__shares > 1")
+
+
+def salted_join(rows: DataFrame, key: str, lookup: DataFrame, lookup_key: str, how: str,
+                source: DataFrame | None = None) -> DataFrame:
     """Join ``rows`` with ``lookup``, which holds each key once, by a left or left anti join.
 
-    The rows of a key, and those whose key is NULL, are dealt over ``SALTS`` tasks by a hash of the
-    whole row, and every lookup row goes to all of them.  Adaptive execution cannot split such a
-    join, as the lookup is an aggregate that keeps its own partitioning.
+    Keys are counted in ``source``, or in ``rows`` if that isn't given: where ``rows`` are costly to
+    compute, a table that they come from tells as well which keys are frequent.
+
+    A frequent key is dealt over as many salts as it holds shares of the rows, and its lookup row is
+    copied to each of them; other lookup rows are not copied.  Rows without a key, which match nothing,
+    are dealt likewise.  The salt comes from the row and from the task that read it, so equal rows spread
+    too, and a repeated task deals its rows as before.  Adaptive execution cannot split such a join, as
+    the lookup is an aggregate that keeps its own partitioning.
     """
+    salt, shares = unused_name(rows.columns, "salt"), unused_name(rows.columns, "shares")
+    frequent = frequent_keys(rows if source is None else source, key)
     hashed = [col(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    salted = rows.withColumn("__salt", F.pmod(F.xxhash64(*hashed), F.lit(SALTS)))
-    spread = lookup.withColumn("__to", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    same = (col(key) == F.col(lookup_key)) & (F.col("__salt") == F.col("__to"))
-    return salted.join(spread, same, how).drop("__salt", "__to")
+    dealt = F.xxhash64(F.spark_partition_id(), *hashed)
+    salted = (rows.join(F.broadcast(frequent.withColumnRenamed("__shares", shares)), col(key) == F.col("__frequent"), "left")
+              .withColumn(salt, F.when(col(key).isNull(), F.pmod(dealt, F.lit(SHARES)))
+                          .when(F.col(shares).isNotNull(), F.pmod(dealt, F.col(shares))).otherwise(0).cast("int"))
+              .drop("__frequent", shares))
+    spread = (lookup.join(F.broadcast(frequent), F.col(lookup_key) == F.col("__frequent"), "left")
+              .withColumn("__to", F.explode(F.sequence(F.lit(0), F.coalesce("__shares", F.lit(1)) - 1)))
+              .drop("__frequent", "__shares"))
+    same = (col(key) == F.col(lookup_key)) & (F.col(salt) == F.col("__to"))
+    return salted.join(spread, same, how).drop(salt, "__to")

@@ -308,7 +308,7 @@ class Suite:
             offending = (self._key_counts(key)
                          .where((F.col("__kn") > 1) & F.col("__k").isNotNull())
                          .select(F.col("__k").alias(f"__ok{j}"), F.lit(True).alias(flag)))
-            frame = salted_join(frame, key, offending, f"__ok{j}", "left").drop(f"__ok{j}")
+            frame = salted_join(frame, key, offending, f"__ok{j}", "left", self.data).drop(f"__ok{j}")
             flags[key] = F.coalesce(F.col(flag), F.lit(False))
         for i, c in enumerate(self.checks):
             if c.kind == "table":
