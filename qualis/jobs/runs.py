@@ -5,14 +5,13 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from qualis.operators.suite import RESULT_SCHEMA
 from qualis.plans import entity_run as E
 from qualis.session import scratch_path
 from qualis.sources import sinks
 from qualis.sources.config import Config
-from qualis.sources.tables import path_exists, read_table
+from qualis.sources.tables import read_table
 
 FEED_ENTITY, ACCOUNT_ENTITY = 101, 102
 
@@ -52,11 +51,8 @@ def entity_run_restart(spark, folder, entity_id: int = FEED_ENTITY, run_id: str
     """
     roots = _roots(spark, output_root)
     E.entity_quality_run(spark, folder, entity_id, roots, run_time, run_id)
-    if not path_exists(spark, roots.results):
-        schema = T.StructType(RESULT_SCHEMA.fields + [T.StructField("run_id", T.StringType())])
-        return spark.createDataFrame([], schema)
-    stored = sinks.read_results(spark, roots.results)
-    return stored.where((F.col("run_id") == run_id) & (F.col("entity_id") == entity_id))
+    stored = sinks.read_committed(spark, roots.commits, entity_id, run_id, "results", RESULT_SCHEMA)
+    return stored.withColumn("run_id", F.lit(run_id))
 
 
 def catalog_quality_run(spark, folder, output_root: str | None = None,

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,7 +14,6 @@ from qualis.plans.preflight import entity_data
 from qualis.session import scratch_path
 from qualis.sources import sinks
 from qualis.sources.config import Config
-from qualis.sources.tables import path_exists
 
 FEED_ENTITY = 101
 
@@ -34,21 +31,11 @@ def _run(spark, folder, entity_id, output_root):
     return E.OutputRoots.under(root), E.RunContext(entity_id, run_time, "", run_id)
 
 
-def _read_or_empty(spark, path: str, schema) -> DataFrame:
-    """What a run stored at ``path``; no rows when the run wrote nothing there (for example
-    when the entity was skipped or no binding failed)."""
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def stored_results(spark, folder, entity_id: int = FEED_ENTITY, output_root: str | None = None):
-    """Result rows of one entity run, read back from the results table."""
+    """Result rows of one entity run, read back from the results table by its commit list."""
     roots, run = _run(spark, folder, entity_id, output_root)
-    schema = T.StructType(RESULT_SCHEMA.fields + [T.StructField("run_id", T.StringType())])
-    if not path_exists(spark, roots.results):
-        return spark.createDataFrame([], schema)
-    return sinks.read_results(spark, roots.results).where(F.col("run_id") == run.run_id)
+    stored = sinks.read_committed(spark, roots.commits, entity_id, run.run_id, "results", RESULT_SCHEMA)
+    return stored.withColumn("run_id", F.lit(run.run_id))
 
 
 def stored_invalid_records(spark, folder, entity_id: int = FEED_ENTITY,
@@ -58,8 +45,7 @@ def stored_invalid_records(spark, folder, entity_id: int = FEED_ENTITY,
     data = entity_file(spark, folder, entity_id)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in data.columns] +
                           [T.StructField("failed_rules_info", T.ArrayType(T.StringType()))])
-    return _read_or_empty(spark, os.path.join(run.partition_path(roots.invalid),
-                                              f"run_id={run.run_id}"), schema)
+    return sinks.read_committed(spark, roots.commits, entity_id, run.run_id, "invalid", schema)
 
 
 def stored_valid_records(spark, folder, entity_id: int = FEED_ENTITY,
@@ -67,8 +53,7 @@ def stored_valid_records(spark, folder, entity_id: int = FEED_ENTITY,
     """Valid records of one entity run, read back from their dated entity folder."""
     roots, run = _run(spark, folder, entity_id, output_root)
     schema = entity_file(spark, folder, entity_id).schema
-    return _read_or_empty(spark, os.path.join(run.partition_path(roots.valid),
-                                              f"run_id={run.run_id}"), schema)
+    return sinks.read_committed(spark, roots.commits, entity_id, run.run_id, "valid", schema)
 
 
 # Reference SQL (DuckDB): the feed's file as configured for entity 101.

@@ -1,15 +1,17 @@
 """Incremental checking of newly landed files, driven by a committed watermark.
 
 The watermark log is an append-only Parquet folder of ``(watermark, committed_at, run_id)``
-rows; the current watermark is its largest value.  An increment is identified by the watermark
-it starts from and the one it advances to, and its outputs are written under a run id derived
-from both, so repeating an interrupted increment replaces its own partial outputs instead of
-adding a second copy.  The new watermark is committed only after every write has succeeded.
+rows; the current watermark is its largest value.  Before an increment writes anything, its plan is
+stored: where it starts and ends, its run id and its run time.  A stopped increment is repeated by
+that plan, whatever has landed since, so it replaces its own partial outputs instead of storing rows
+twice, and newer files wait for the next increment.  The new watermark is committed only after every
+write has succeeded.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,31 @@ def commit_watermark(spark: SparkSession, state_root: str, watermark, run_id: st
     ).write.mode("append").parquet(state_root)
 
 
+PLAN_SCHEMA = "starts timestamp, ends timestamp, run_id string, run_time timestamp"
+
+
+def unfinished_increment(spark: SparkSession, state_root: str, start):
+    """The plan of an increment from ``start`` that was begun but not committed, if there is one."""
+    plans = f"{state_root}-planned"
+    if not path_exists(spark, plans):
+        return None
+    planned = spark.read.schema(PLAN_SCHEMA).parquet(plans).where(
+        F.col("starts").eqNullSafe(F.lit(start).cast("timestamp")))
+    if path_exists(spark, state_root):
+        planned = planned.join(spark.read.parquet(state_root).select("run_id"), "run_id", "left_anti")
+    return planned.orderBy("run_time").first()
+
+
+def plan_increment(spark: SparkSession, state_root: str, start, end, run_time: datetime | None):
+    """Store and return the plan of a new increment."""
+    tag = int(start.timestamp()) if start is not None else 0
+    plan = spark.createDataFrame([(start, end, f"increment-{tag}-{uuid.uuid4().hex[:12]}",
+                                   run_time or datetime.now(timezone.utc))], PLAN_SCHEMA)
+    row = plan.first()
+    plan.coalesce(1).write.mode("append").parquet(f"{state_root}-planned")
+    return row
+
+
 def row_level_suite(spark, config: Config, entity_id: int, data: DataFrame,
                     run: RunContext | None = None) -> Suite:
     """The entity's evaluated bindings of the row-level built-in rules, over ``data``."""
@@ -62,18 +89,20 @@ def landing_increment(spark: SparkSession, config: Config, manifest: DataFrame,
     registered = manifest.where(F.col("entity_id") == entity_id)
     if start is not None:
         registered = registered.where(F.col("arrived_at") > F.lit(start))
-    files = registered.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
-    files = cut_lineage(files)
-    new_mark = files.agg(F.max("arrived_at").alias("m")).first().m
-    if new_mark is None:
-        log.info("no new files after %s", start)
-        return spark.createDataFrame([], "file_name string, rows bigint, invalid_rows bigint, "
-                                         "arrived_at timestamp")
-    start_tag = int(start.timestamp()) if start is not None else 0
-    run_id = f"increment-{start_tag}-{int(new_mark.timestamp())}"
+    plan = unfinished_increment(spark, state_root, start)
+    if plan is None:
+        end = registered.agg(F.max("arrived_at").alias("m")).first().m
+        if end is None:
+            log.info("no new files after %s", start)
+            return spark.createDataFrame([], "file_name string, rows bigint, invalid_rows bigint, "
+                                             "arrived_at timestamp")
+        plan = plan_increment(spark, state_root, start, end, run_time)
+    files = cut_lineage(registered.where(F.col("arrived_at") <= F.lit(plan.ends)).groupBy("file_name").agg(
+        F.max("arrived_at").alias("arrived_at")))
+    run_id = plan.run_id
     rows = feed.join(files.select(F.col("file_name").alias("__f")),
                      F.col("source_file") == F.col("__f"), "left_semi")
-    run = RunContext(entity_id, run_time or datetime.now(timezone.utc), roots.invalid, run_id)
+    run = RunContext(entity_id, plan.run_time.astimezone(timezone.utc), roots.invalid, run_id)
     suite = row_level_suite(spark, config, entity_id, rows, run)
     flagged = suite.flag_rows()
     report = cut_lineage(
@@ -87,5 +116,5 @@ def landing_increment(spark: SparkSession, config: Config, manifest: DataFrame,
         sinks.write_records(suite.invalid_records(), roots.invalid, run)
         sinks.write_records(suite.valid_records(), roots.valid, run)
         sinks.write_results(suite.results(), roots.results, run_id)
-    commit_watermark(spark, state_root, new_mark, run_id)
+    commit_watermark(spark, state_root, plan.ends, run_id)
     return report

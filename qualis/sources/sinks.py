@@ -5,12 +5,17 @@ unpadded).  Each run writes only its own ``run_id`` partitions with dynamic part
 so re-running a run replaces whatever a stopped attempt of that run left behind and leaves
 other runs untouched.  Result rows are written the same way, partitioned by entity and run,
 and are written last so that a result row implies its records exist.
+
+A run ends with its commit list: the files of each output that its last complete attempt wrote.
+Readers that follow the list never see what a stopped attempt left in an output that the repeated
+run no longer has, for example invalid records when nothing fails any more.
 """
 
 from __future__ import annotations
 
 import re
-from datetime import date
+import uuid
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,6 +81,50 @@ def read_results(spark, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(root).drop("__entity")
 
 
+COMMIT_SCHEMA = ("entity_id int, run_id string, attempt string, committed_at timestamp, output string, "
+                 "file string")
+
+
+def stored_files(spark, folder: str) -> list[str]:
+    """Paths of the data files directly in ``folder``; none if it does not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*")
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath() for status in store.globStatus(path) or []]
+    return [f.toString() for f in found if not f.getName().startswith(("_", "."))]
+
+
+def commit_runs(spark, folder: str, runs: list[tuple[int, str, dict[str, str]]]) -> None:
+    """Append the commit lists of runs, each an entity, a run id and the folder of each output.
+
+    An output without files is listed with a NULL file, and one that the run did not write is left
+    out.  All lists are one file, so they appear together.
+    """
+    attempt, now = uuid.uuid4().hex, datetime.now(timezone.utc)
+    rows = [(entity_id, run_id, attempt, now, output, file) for entity_id, run_id, outputs in runs
+            for output, place in outputs.items() for file in stored_files(spark, place) or [None]]
+    rows += [(entity_id, run_id, attempt, now, None, None) for entity_id, run_id, outputs in runs if not outputs]
+    if rows:
+        spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def committed_files(spark, folder: str, entity_id: int, run_id: str, output: str) -> list[str]:
+    """Files of ``output`` in the last commit list of a run; none without a complete attempt."""
+    if not path_exists(spark, folder):
+        return []
+    own = spark.read.schema(COMMIT_SCHEMA).parquet(folder).where(
+        (F.col("entity_id") == entity_id) & (F.col("run_id") == run_id))
+    last = own.agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("last"))
+    listed = own.join(F.broadcast(last), F.col("attempt") == F.col("last")).where(
+        (F.col("output") == output) & F.col("file").isNotNull())
+    return [r.file for r in listed.select("file").collect()]
+
+
+def read_committed(spark, folder: str, entity_id: int, run_id: str, output: str, schema) -> DataFrame:
+    """What the last complete attempt of a run stored as ``output``; no rows where it stored nothing."""
+    files = committed_files(spark, folder, entity_id, run_id, output)
+    return spark.read.parquet(*files) if files else spark.createDataFrame([], schema)
+
+
 def first_date(spark, root: str, entity_id: int, run_id: str) -> date | None:
     """The date under which ``run_id`` of an entity has already stored records, if it has."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(

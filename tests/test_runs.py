@@ -3,12 +3,15 @@
 import os
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from qualis.jobs import feed as feed_jobs
 from qualis.jobs import runs as run_jobs
+from qualis.jobs import storage as storage_jobs
 from qualis.jobs import suite as suite_jobs
 from qualis.plans import entity_run as E
+from qualis.plans import incremental
 from qualis.plans.incremental import committed_watermark
 from qualis.sources import sinks
 
@@ -127,3 +130,55 @@ def test_run_from_catalog_tables_appends_once(spark, sf, scratch):
         assert history.count() == len(before) + len(new)
     run_jobs.catalog_table_run(spark, sf, "run_from_catalog", 107, scratch, at)
     assert spark.table("run_from_catalog.run_results").count() == len(before) + len(expected)
+
+
+def test_commit_list_hides_what_a_stopped_attempt_left(spark, sf, scratch):
+    # The register is bound to rules that all pass here, so the repeated run has no invalid records.
+    roots, folder = E.OutputRoots.under(scratch), os.path.join(scratch, "tables")
+    for name in ("dq_entities", "dq_rules", "contract_docs"):
+        spark.read.parquet(f"{sf}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    spark.read.parquet(f"{sf}/dq_bindings.parquet").where(
+        "ep_id = (select min(ep_id) from {b} where entity_id = 102)".format(b=f"parquet.`{sf}/dq_bindings.parquet`")
+    ).write.parquet(f"{folder}/dq_bindings.parquet")
+    clean = spark.range(20).selectExpr("id account_id", "concat('n', id) account_name", "'DE' country_code")
+    clean.write.parquet(f"{folder}/account_registry.parquet")
+    stale = clean.selectExpr("cast(account_id as string) account_id", "array('made up') failed_rules_info")
+    sinks.write_records(stale, roots.invalid, E.RunContext(102, T, roots.invalid, "P"))
+    config = E.Config.load(spark, folder)
+    outcome = E.run_entity(spark, config, None, folder, 102, roots, T, "P", valid_entities={102})
+    assert [r.er_status for r in outcome.results.collect()] == ["Pass"]
+    kept = lambda output: sinks.read_committed(spark, roots.commits, 102, "P", output, "x int").count()
+    assert (kept("invalid"), kept("valid"), kept("results")) == (0, 20, 1)
+    assert sinks.stored_files(spark, f"{roots.invalid}/year=2026/month=3/day=4/entity_id=102/run_id=P")
+
+
+def test_a_stopped_increment_is_stored_once(spark, sf, scratch, monkeypatch):
+    config, roots = E.Config.load(spark, sf), E.OutputRoots.under(scratch)
+    feed = spark.read.parquet(f"{sf}/shipments_raw.parquet")
+    names = [r[0] for r in feed.select("source_file").distinct().orderBy("source_file").limit(3).collect()]
+    landed = lambda n: spark.createDataFrame([(101, name, datetime(2026, 1, 1 + i)) for i, name in enumerate(names[:n])],
+                                             "entity_id int, file_name string, arrived_at timestamp")
+    step = lambda n, day: incremental.landing_increment(
+        spark, config, landed(n), feed, 101, roots, f"{scratch}/watermarks", run_time=datetime(2026, 3, day, tzinfo=timezone.utc))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "commit_watermark", stop)
+        with pytest.raises(RuntimeError):
+            step(2, 4)
+    reports = [step(3, 5).collect() for _ in range(3)]
+    assert [sorted(r.file_name for r in report) for report in reports] == [names[:2], names[2:], []]
+    stored = spark.read.parquet(roots.valid).count() + spark.read.parquet(roots.invalid).count()
+    assert stored == feed.where(F.col("source_file").isin(names)).count()
+
+
+def test_stored_outputs_are_read_back_whole(spark, sf):
+    feed = spark.read.parquet(f"{sf}/shipments_raw.parquet")
+    valid, invalid = storage_jobs.stored_valid_records(spark, sf), storage_jobs.stored_invalid_records(spark, sf)
+    assert valid.columns == feed.columns and invalid.columns == [*feed.columns, "failed_rules_info"]
+    assert valid.count() + invalid.count() == feed.count()
+    results = storage_jobs.stored_results(spark, sf).collect()
+    expected = suite_jobs.results(spark, sf, 101).collect()
+    counts = lambda rows: sorted((r.ep_id, r.er_status, r.failed_records_count) for r in rows)
+    assert counts(results) == counts(expected)
