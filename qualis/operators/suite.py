@@ -36,7 +36,7 @@ from qualis.functions import rules as R
 from qualis.functions.ids import result_id
 from qualis.functions.text import col, text_columns
 from qualis.operators.joins import salted_join
-from qualis.session import cut_lineage, unused_name
+from qualis.session import StoredTable, cut_lineage, unused_name
 
 log = logging.getLogger(__name__)
 
@@ -98,6 +98,9 @@ class RunContext:
 class Suite:
     """A suite of checks over ``data``; every method returns a lazy DataFrame."""
 
+    # Columns of the metrics that results carry along, where there are several rows of metrics.
+    carried: tuple[str, ...] = ()
+
     def __init__(self, data: DataFrame, checks: list[R.Check], run: RunContext | None = None,
                  copies: str = "one"):
         if copies not in ("one", "all"):
@@ -115,6 +118,7 @@ class Suite:
         self._distinct = None
         self._metrics = None
         self._labelled = None
+        self._stored = None
 
     def _tried(self, check: R.Check) -> R.Check:
         """``check``, or an error in its place when it is a user rule that fails on this data.
@@ -145,12 +149,22 @@ class Suite:
         return self._distinct
 
     def materialise(self) -> DataFrame:
-        """Checkpoint the labelled distinct rows once; later outputs all read from them."""
+        """Store the labelled distinct rows once as a columnar table in the shared folder.
+
+        Later outputs read from it, each the columns that it needs.  ``release`` removes it.
+        """
         if self._labelled is None:
-            self._labelled = cut_lineage(self.labelled_rows())
+            self._stored = StoredTable(self.labelled_rows(), "labelled")
+            self._labelled = self._stored.read()
             self._metrics = None
         return self._labelled
 
+    def release(self) -> None:
+        """Remove what ``materialise`` stored; the suite's outputs are computed anew from then on."""
+        if self._stored is not None:
+            self._stored.remove()
+            self._stored = self._labelled = self._metrics = None
+
     def _key_columns(self) -> list[str]:
         keys = []
         for c in self.checks:
@@ -251,7 +265,7 @@ class Suite:
                          else None, F.col(f"__n{i}") if c.binding.rule_name == R.PRIMARY_KEY_CHECK
                          else None).alias("message"),
             ))
-        return self.metrics().select(F.inline(F.array(*structs)))
+        return self.metrics().select(*self.carried, F.inline(F.array(*structs)))
 
     def results(self) -> DataFrame:
         """One result row per evaluated binding, in the results-table schema."""
@@ -263,8 +277,9 @@ class Suite:
         failed = F.col("violation_count") > 0
         path = F.lit(run.partition_path())
         return rows.select(
+            *self.carried,
             result_id(F.concat_ws("-", F.col("entity_id").cast("string"),
-                                  F.col("ep_id").cast("string"), F.lit(str(run.millis))))
+                                  F.col("ep_id").cast("string"), F.lit(str(run.millis)), *self.carried))
             .alias("er_id"),
             "ep_id", "rule_id", "entity_id", "column_name", "is_critical", "parameter_value",
             "total_records", "failed_records_count",
@@ -295,21 +310,27 @@ class Suite:
         return summarise_outcomes(self.outcomes())
 
     # ------------------------------------------------------------------ labelling
+    def _with_gates(self, frame: DataFrame, gates: list[int]) -> DataFrame:
+        """``frame`` with ``__g<i>``, whether any row violates gated check i."""
+        return frame.crossJoin(F.broadcast(self.row_metrics().select(
+            *[(F.col(self._v(i)) > 0).alias(f"__g{i}") for i in gates])))
+
+    def _with_repeated(self, frame: DataFrame, key: str, flag: str) -> DataFrame:
+        """``frame`` with ``flag`` true where the value of ``key`` occurs in several input rows."""
+        repeated = self._key_counts(key).where((F.col("__kn") > 1) & F.col("__k").isNotNull()).select(
+            F.col("__k").alias("__repeated"), F.lit(True).alias(flag))
+        return salted_join(frame, key, repeated, "__repeated", "left", self.data).drop("__repeated")
+
     def _flagged(self, frame: DataFrame, copies: Column) -> DataFrame:
         """``frame`` with copies ``self.n``, sorted distinct labels ``failed_rules_info`` and,
         for uniqueness checks, their failing flags ``__c<i>``."""
         gates = [i for i, c in enumerate(self.checks) if c.kind == "gated"]
         if gates:
-            frame = frame.crossJoin(F.broadcast(self.row_metrics().select(
-                *[(F.col(self._v(i)) > 0).alias(f"__g{i}") for i in gates])))
+            frame = self._with_gates(frame, gates)
         flags = {}
         for j, key in enumerate(self._key_columns()):
-            flag = f"__o{j}"
-            offending = (self._key_counts(key)
-                         .where((F.col("__kn") > 1) & F.col("__k").isNotNull())
-                         .select(F.col("__k").alias(f"__ok{j}"), F.lit(True).alias(flag)))
-            frame = salted_join(frame, key, offending, f"__ok{j}", "left", self.data).drop(f"__ok{j}")
-            flags[key] = F.coalesce(F.col(flag), F.lit(False))
+            frame = self._with_repeated(frame, key, f"__o{j}")
+            flags[key] = F.coalesce(F.col(f"__o{j}"), F.lit(False))
         for i, c in enumerate(self.checks):
             if c.kind == "table":
                 failing = self._table_failures[id(c)].select(
@@ -450,17 +471,16 @@ def _null_part(check: R.Check) -> Column:
 def _message(check: R.Check, violations: Column, dups: Column | None, nulls: Column | None) -> Column:
     b = check.binding
     column = b.column_name if b.column_name is not None else "None"
+    rule = F.lit(b.rule_name)
     if b.rule_name == R.PRIMARY_KEY_CHECK:
-        return F.format_string(
-            f"Rule {b.rule_name} failed on column {column}: %d rows with a repeated key, "
-            f"%d rows with a NULL key", dups, nulls)
+        return F.format_string("Rule %s failed on column %s: %d rows with a repeated key, "
+                               "%d rows with a NULL key", rule, F.lit(column), dups, nulls)
     if b.rule_name == R.DUPLICATE_RECORDS_CHECK:
-        return F.format_string(f"Rule {b.rule_name} failed: %d groups of identical rows", violations)
+        return F.format_string("Rule %s failed: %d groups of identical rows", rule, violations)
     if b.parameter_value is not None and b.rule_name in R.PARAMETER_RULES:
-        return F.format_string(
-            f"Rule {b.rule_name} failed on column {column} with parameter %s: %d violations",
-            F.lit(b.parameter_value), violations)
-    return F.format_string(f"Rule {b.rule_name} failed on column {column}: %d violations", violations)
+        return F.format_string("Rule %s failed on column %s with parameter %s: %d violations",
+                               rule, F.lit(column), F.lit(b.parameter_value), violations)
+    return F.format_string("Rule %s failed on column %s: %d violations", rule, F.lit(column), violations)
 
 
 def summarise_outcomes(outcomes: DataFrame) -> DataFrame:

@@ -113,8 +113,11 @@ def landing_increment(spark: SparkSession, config: Config, manifest: DataFrame,
         .select("file_name", "rows", "invalid_rows", "arrived_at"))
     if suite.checks:
         suite.materialise()
-        sinks.write_records(suite.invalid_records(), roots.invalid, run)
-        sinks.write_records(suite.valid_records(), roots.valid, run)
-        sinks.write_results(suite.results(), roots.results, run_id)
+        try:
+            sinks.write_records(suite.invalid_records(), roots.invalid, run)
+            sinks.write_records(suite.valid_records(), roots.valid, run)
+            sinks.write_results(suite.results(), roots.results, run_id)
+        finally:
+            suite.release()
     commit_watermark(spark, state_root, plan.ends, run_id)
     return report

@@ -40,6 +40,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+class StoredTable:
+    """A table of one job, written as Parquet to a new path in the shared folder.
+
+    Unlike a checkpoint it is read by column, and it can be removed when the job ends.  Columns are
+    stored by position, so names that differ in case only do not clash.
+    """
+
+    def __init__(self, df: DataFrame, purpose: str):
+        self.spark, self.names, self.path = df.sparkSession, df.columns, scratch_path(df.sparkSession, purpose)
+        stored = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+        self.schema = stored.schema
+        stored.write.parquet(self.path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path).toDF(*self.names)
+
+    def remove(self) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def unused_name(columns, stem: str) -> str:
     """A column name not present in ``columns``, built from ``stem``."""
     taken = {c.lower() for c in columns}
