@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qualis.functions.text import col, short_type
+from qualis.operators.repeats import counted_rows, repeated_hashes
 
 # Distinct-value sketches hold 2 ** SKETCH_BITS registers: a standard error below 1 %.
 SKETCH_BITS = 14
@@ -49,11 +50,11 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 def duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
     """``table_name, total_rows, distinct_rows, surplus_rows`` (NULL and NaN compare equal)."""
-    groups = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__c"))
-    agg = groups.agg(F.coalesce(F.sum("__c"), F.lit(0)).cast("long").alias("total_rows"),
-                     F.count(F.lit(1)).cast("long").alias("distinct_rows"))
-    return agg.select(F.lit(table_name).alias("table_name"), "total_rows", "distinct_rows",
-                      (F.col("total_rows") - F.col("distinct_rows")).alias("surplus_rows"))
+    surplus = counted_rows(df, repeated_hashes(df), "__copies", repeated_only=True).agg(
+        F.coalesce(F.sum(F.col("__copies") - 1), F.lit(0)).alias("surplus_rows"))
+    return df.agg(F.count(F.lit(1)).alias("total_rows")).crossJoin(F.broadcast(surplus)).select(
+        F.lit(table_name).alias("table_name"), "total_rows",
+        (F.col("total_rows") - F.col("surplus_rows")).alias("distinct_rows"), "surplus_rows")
 
 
 def column_set(spark: SparkSession, df: DataFrame, expected: list[str]) -> DataFrame:

@@ -36,6 +36,7 @@ from qualis.functions import rules as R
 from qualis.functions.ids import result_id
 from qualis.functions.text import col, text_columns
 from qualis.operators.joins import salted_join
+from qualis.operators.repeats import counted_rows, repeated_hashes
 from qualis.session import StoredTable, cut_lineage, unused_name
 
 log = logging.getLogger(__name__)
@@ -119,6 +120,7 @@ class Suite:
         self._metrics = None
         self._labelled = None
         self._stored = None
+        self._hashes = None
 
     def _tried(self, check: R.Check) -> R.Check:
         """``check``, or an error in its place when it is a user rule that fails on this data.
@@ -144,8 +146,8 @@ class Suite:
     def distinct_rows(self) -> DataFrame:
         """Each distinct row of the input with its number of copies in column ``self.n``."""
         if self._distinct is None:
-            self._distinct = self.data.groupBy(*[col(c) for c in self.columns]).agg(
-                F.count(F.lit(1)).alias(self.n))
+            self._hashes = repeated_hashes(self.data)
+            self._distinct = counted_rows(self.data, self._hashes, self.n)
         return self._distinct
 
     def materialise(self) -> DataFrame:
@@ -160,10 +162,11 @@ class Suite:
         return self._labelled
 
     def release(self) -> None:
-        """Remove what ``materialise`` stored; the suite's outputs are computed anew from then on."""
-        if self._stored is not None:
-            self._stored.remove()
-            self._stored = self._labelled = self._metrics = None
+        """Remove what the suite stored; its outputs are computed anew from then on."""
+        for table in (self._stored, self._hashes):
+            if table is not None:
+                table.remove()
+        self._stored = self._hashes = self._distinct = self._labelled = self._metrics = None
 
     def _key_columns(self) -> list[str]:
         keys = []
