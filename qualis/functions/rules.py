@@ -206,6 +206,15 @@ def _gated(binding: Binding, violation: Column, null: Column) -> Check:
     return Check(binding, OK, "row", violation | null if binding.nulls == FAIL else violation)
 
 
+def parsed_date(text: Column, pattern: str) -> Column:
+    """``text`` as a date under a Spark datetime pattern, NULL where it does not fit.
+
+    For a four-letter year the parser also takes a sign and more digits, which the pattern does not.
+    """
+    date = F.try_to_date(text, pattern)
+    return F.when(F.year(date).between(0, 9999), date) if "yyyy" in pattern else date
+
+
 def date_pattern_ok(spark: SparkSession, pattern: str, _cache: dict = {}) -> bool:
     """Whether Spark's datetime parser accepts ``pattern`` (one tiny query per pattern)."""
     key = (id(spark), pattern)
@@ -264,9 +273,7 @@ def resolve(
     if name == DATE_FORMAT_CHECK:
         if spark is not None and not date_pattern_ok(spark, param):
             return Check(binding, BAD_PATTERN)
-        # The parser takes a sign and more digits for a four-letter year; the pattern does not.
-        signed = c.cast("string").rlike(r"(^|[^0-9])[+-][0-9]{5,}") if "yyyy" in param else F.lit(False)
-        return Check(binding, OK, "row", F.try_to_date(c, param).isNull() | _coalesce_false(signed))
+        return Check(binding, OK, "row", parsed_date(c, param).isNull())
     if name in (MIN_VALUE_CHECK, MAX_VALUE_CHECK):
         if is_numeric(dtype):
             value = _number(param)

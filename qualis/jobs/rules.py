@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualis.functions.rules import Binding, RuleRegistry, resolve
+from qualis.functions.rules import Binding, RuleRegistry, parsed_date, resolve
 from qualis.operators.joins import salted_join
 from qualis.operators.suite import RunContext, Suite
 from qualis.plans.preflight import entity_data
@@ -20,7 +20,7 @@ feed_rules = RuleRegistry()
 @feed_rules.register("delivery_before_ship_check")
 def delivered_before_shipped(column: Column, parameter: str | None) -> Column:
     """Rows delivered (UTC calendar date) before their well-formed ``ship_date``."""
-    shipped = F.try_to_date(F.col("ship_date"), parameter or "yyyy-MM-dd")
+    shipped = parsed_date(F.col("ship_date"), parameter or "yyyy-MM-dd")
     delivered = F.to_date(F.to_utc_timestamp(column, F.current_timezone()))
     return column.isNotNull() & shipped.isNotNull() & (delivered < shipped)
 

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from qualis.jobs import start
 from qualis.operators.suite import RESULT_SCHEMA
 from qualis.plans import entity_run as E
 from qualis.session import scratch_path
@@ -13,7 +14,7 @@ from qualis.sources import sinks
 from qualis.sources.config import Config
 from qualis.sources.tables import read_table
 
-FEED_ENTITY, ACCOUNT_ENTITY = 101, 102
+FEED_ENTITY, ACCOUNT_ENTITY, MANIFEST_ENTITY = 101, 102, 103
 
 
 def _roots(spark, output_root):
@@ -28,6 +29,15 @@ def entity_quality_run(spark, folder, entity_id: int = FEED_ENTITY, output_root:
     return E.catalog_results(spark, [outcome])
 
 
+def entity_job_start(spark, folder, entity_id: int = MANIFEST_ENTITY, output_root: str | None = None):
+    """Start the whole job for one entity by its command line; returns the result rows that this adds."""
+    root = output_root or scratch_path(spark, "started-runs")
+    spark.conf.set(start.TABLES, folder)
+    spark.conf.set(start.OUTPUT, root)
+    run_id = start.main(["--entity_id", str(entity_id)])
+    return sinks.read_committed(spark, E.OutputRoots.under(root).commits, entity_id, run_id, "results", RESULT_SCHEMA)
+
+
 def catalog_table_run(spark, folder, database: str, entity_id: int = ACCOUNT_ENTITY,
                       output_root: str | None = None, run_time: datetime | None = None):
     """Run one entity as configured in catalog tables and append its results to ``run_results`` there.

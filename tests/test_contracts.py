@@ -147,3 +147,13 @@ def test_profiles_of_a_small_table(spark):
     assert not P.column_set(spark, df, ["kg", "parcel", "label"]).first().passed
     assert not P.column_type(spark, df, "t", "parcel", "int").first().passed
     assert P.column_type(spark, df, "t", "parcel", "bigint").first().passed
+
+
+def test_a_parent_without_a_contract_is_looked_up(spark, scratch):
+    from qualis.jobs import contracts as jobs
+    _docs(spark).where("table_name = 'child'").write.parquet(f"{scratch}/contract_docs.parquet")
+    for name, table in _tables(spark, child_rows=((1, 1, "a"), (2, 9, "b"), (3, None, "c"))).items():
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    row = jobs.foreign_key(spark, scratch).first()
+    assert (row.ref_table, row.orphan_rows, row.null_orphans, row.passed) == ("parent", 2, 1, False)
+    assert [r.table_name for r in jobs.dataset_report(spark, scratch).collect()] == ["child"]

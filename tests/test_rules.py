@@ -129,3 +129,16 @@ def test_key_rule_when_key_is_not_first_column(spark):
     rows = suite.failing_rows(pk)
     assert rows.columns == ["a", "k"]
     assert sorted(tuple(r) for r in rows.collect()) == [("x", 1), ("y", 1)]
+
+
+def test_a_four_letter_year_takes_four_digits_only(spark):
+    texts = ["2026-01-05", "-2026-01-05", "+12026-01-05", "12026-01-05", "0001-01-01", "26-01-05", "2026-13-05", None]
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    check = R.resolve(R.Binding(1, 7, 1, R.DATE_FORMAT_CHECK, "d", "yyyy-MM-dd"), df.schema, spark)
+    assert {r.d for r in df.where(~check.fails).collect()} == {"2026-01-05", "0001-01-01"}
+
+
+def test_names_with_percent_signs_are_reported(spark):
+    df = spark.createDataFrame([(None,)], "`disc%d` string")
+    check = R.resolve(R.Binding(1, 1, 1, R.NULL_CHECK, "disc%d"), df.schema, spark)
+    assert "disc%d: 1 violations" in Suite(df, [check]).results().first().error_message
