@@ -111,7 +111,7 @@ class Suite:
         self.schema = data.schema
         self.n = unused_name(self.columns, "n")
         self._table_failures = {}
-        tried = [self._tried(c) for c in checks]
+        tried = self._tried(checks)
         self.checks = [c for c in tried if c.ok]
         self.errors = [c for c in tried if not c.ok]
         self.run = run or RunContext(entity_id=-1)
@@ -122,25 +122,43 @@ class Suite:
         self._stored = None
         self._hashes = None
 
-    def _tried(self, check: R.Check) -> R.Check:
-        """``check``, or an error in its place when it is a user rule that fails on this data.
+    def _tried(self, checks: list[R.Check]) -> list[R.Check]:
+        """``checks`` with an error in the place of each user rule that fails on this data.
 
-        User rules run once on their own, so that one that raises, even on a single value, leaves
-        the others of the suite alone.  What a table rule returns is kept for all later uses.
+        User rules run before the others, so that one that raises, even on a single value, leaves the
+        rest of the suite alone.  What a table rule returns is kept for all later uses.
         """
-        if not check.ok or check.binding.rule_name in R.BUILTIN_RULES:
-            return check
-        try:
+        own = [c for c in checks if c.ok and c.binding.rule_name not in R.BUILTIN_RULES]
+        faulty = self._faulty([c for c in own if c.kind != "table"])
+        for check in own:
             if check.kind == "table":
-                columns = [col(c) for c in self.columns]
-                self._table_failures[id(check)] = cut_lineage(check.rows(self.data).groupBy(*columns).agg(
-                    F.count(F.lit(1)).alias(self.n)))
-            else:
-                self.data.agg(F.count_if(check.fails)).collect()
+                try:
+                    columns = [col(c) for c in self.columns]
+                    self._table_failures[id(check)] = cut_lineage(check.rows(self.data).groupBy(*columns).agg(
+                        F.count(F.lit(1)).alias(self.n)))
+                except Exception as error:
+                    self._report(check, error)
+                    faulty.append(check)
+        ids = {id(c) for c in faulty}
+        return [R.Check(c.binding, R.RULE_ERROR) if id(c) in ids else c for c in checks]
+
+    def _faulty(self, rules: list[R.Check]) -> list[R.Check]:
+        """Those of ``rules`` that raise: all are tried in one scan, and halved only if that fails."""
+        if not rules:
+            return []
+        try:
+            self.data.agg(*[F.count_if(c.fails) for c in rules]).collect()
+            return []
         except Exception as error:
-            log.error("rule %s of binding %s: %s", check.binding.rule_name, check.binding.ep_id, error)
-            return R.Check(check.binding, R.RULE_ERROR)
-        return check
+            if len(rules) == 1:
+                self._report(rules[0], error)
+                return rules
+            half = len(rules) // 2
+            return self._faulty(rules[:half]) + self._faulty(rules[half:])
+
+    @staticmethod
+    def _report(check: R.Check, error: Exception) -> None:
+        log.error("rule %s of binding %s: %s", check.binding.rule_name, check.binding.ep_id, error)
 
     # ------------------------------------------------------------------ measuring
     def distinct_rows(self) -> DataFrame:

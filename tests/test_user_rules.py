@@ -81,3 +81,18 @@ def test_distinct_estimates_are_near_the_exact_counts(spark, sf):
         n = exact.pop(r.column_name)
         assert r.approx_distinct == n if n <= 100 else abs(r.approx_distinct - n) <= 0.05 * n
     assert not exact
+
+
+def test_sound_rules_are_tried_in_one_scan(spark, monkeypatch):
+    rules = RuleRegistry()
+    for i in range(8):
+        rules.register(f"rule_{i}")(lambda column, parameter, i=i: column == F.lit(i))
+    rules.register("faulty")(lambda column, parameter: F.raise_error(F.lit("made to fail")).cast("boolean"))
+    data = spark.range(8).withColumnRenamed("id", "k")
+    resolve_one = lambda i, name: resolve(Binding(i, i, 1, name, "k"), data.schema, spark, rules)
+    sound = [resolve_one(i, f"rule_{i}") for i in range(8)]
+    scans, agg = [], type(data).agg
+    monkeypatch.setattr(type(data), "agg", lambda self, *columns: scans.append(len(columns)) or agg(self, *columns))
+    assert len(Suite(data, sound).checks) == 8 and scans == [8]
+    suite = Suite(data, [*sound, resolve_one(9, "faulty")])
+    assert [c.binding.ep_id for c in suite.errors] == [9] and len(suite.checks) == 8
