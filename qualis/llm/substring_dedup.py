@@ -175,6 +175,14 @@ def repeated_strings(parts: list[bytes], copies: np.ndarray, length: int) -> lis
     return [np.flatnonzero(repeated[a:b]) for a, b in zip(limits[:-1], limits[1:], strict=True)]
 
 
+def first_of_each(key: np.ndarray, same: np.ndarray) -> np.ndarray:
+    """Where each pair of ``key`` and ``same`` stands first, in ascending order."""
+    order = np.lexsort((same, key))
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = (key[order][1:] != key[order][:-1]) | (same[order][1:] != same[order][:-1])
+    return np.sort(order[fresh])
+
+
 def _sort(length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
@@ -184,8 +192,10 @@ def _sort(length: int):
             first = 0
             while first < len(limits) - 1:
                 last = max(first + 1, int(np.searchsorted(sizes, sizes[first] + SORT_BYTES, "right")) - 1)
-                some = slice(limits[first], limits[last])
-                found = repeated_strings(parts[some], copies[some], length)
+                # A stretch of a frequent key is in several blocks; here it must meet the others, not itself.
+                some = limits[first] + first_of_each(table["key"].to_numpy()[limits[first]:limits[last]],
+                                                     table["same"].to_numpy()[limits[first]:limits[last]])
+                found = repeated_strings([parts[i] for i in some], copies[some], length)
                 rows, runs = [], []
                 for i, at in enumerate(found):
                     if len(at):
@@ -193,7 +203,7 @@ def _sort(length: int):
                         rows.append(i)
                         runs.append([{"first": int(a), "last": int(b)} for a, b in zip(
                             at[np.concatenate([[0], breaks + 1])], at[np.concatenate([breaks, [-1]])])])
-                chosen = table.slice(some.start, some.stop - some.start).take(pa.array(rows, pa.int64()))
+                chosen = table.take(pa.array(some[rows] if rows else [], pa.int64()))
                 for batch in pa.table({"key": chosen["key"], "same": chosen["same"], "runs": pa.array(
                         runs, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())])))}).to_batches():
                     yield batch

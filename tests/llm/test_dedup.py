@@ -8,6 +8,7 @@ import pytest
 
 from qualis.llm import exact_dedup, line_dedup, near_dedup, substring_dedup
 from qualis.llm.tables import Scratch, components
+from qualis.llm.text import range_hashes
 from tests.compare import assert_same
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "ru") for b in ("ta", "so", "vi", "pe", "du")]
@@ -103,6 +104,23 @@ def test_removal_of_repeated_strings(spark):
     assert sorted((r.doc_id, bytes(r.kept)) for r in found) == sorted(expected)
 
 
+def test_stretches_of_a_frequent_key_do_not_meet_themselves(spark, monkeypatch):
+    # One run of 20 bytes with a very small hash stands in every text, so its stretches fill several
+    # blocks, each small enough to be sorted with others.
+    monkeypatch.setattr(substring_dedup, "STRETCHES_PER_BLOCK", 8)
+    chance = random.Random(8)
+    noise = lambda n: "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    many = np.frombuffer(noise(1 << 18).encode(), np.uint8)
+    starts = np.arange(len(many) - 20)
+    least = int(range_hashes(many, starts, starts + 20).argmin())
+    common = many[least:least + 20].tobytes().decode()
+    rows = [(i, noise(60) + common + noise(60), "") for i in range(200)]
+    rows.append((500, "A" * 50 + rows[3][1][30:120], ""))
+    with Scratch(spark, "test") as scratch:
+        found = substring_dedup.without_repeats(scratch, spark.createDataFrame(rows, SCHEMA), 80).collect()
+    assert {r.doc_id: r.n_removed for r in found if r.n_removed} == {3: 90, 500: 90}
+
+
 def test_one_line_of_each_group_stays(spark):
     rows = [(1, "The quick brown fox jumps over the lazy dog tonight\nalone here", ""),
             (2, "the quick brown fox jumps over the lazy dog tonight.\n\nanother line", ""),
