@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from qualis.operators import coverage
 from qualis.operators import history as H
 from qualis.sources.tables import read_table
 
@@ -52,6 +53,11 @@ def config_drift(spark, folder):
     return H.config_drift(_results(spark, folder), read_table(spark, folder, "dq_bindings"))
 
 
+def missing_evaluations(spark, folder):
+    """Active bindings that have no result on days when their entity ran."""
+    return coverage.missing_evaluations(read_table(spark, folder, "dq_bindings"), _results(spark, folder))
+
+
 # Reference SQL (DuckDB) for the reports above.
 LATEST_PER_BINDING_SQL = """
 WITH d AS (SELECT DISTINCT * FROM run_results),
@@ -153,3 +159,16 @@ SELECT e.ep_id, count(*) AS evaluations, coalesce(any_value(n), 0) AS longest_st
        any_value(a) AS streak_start, any_value(z) AS streak_end
 FROM e LEFT JOIN best USING (ep_id) GROUP BY e.ep_id
 """
+
+MISSING_EVALUATIONS_SQL = """
+WITH done AS (SELECT DISTINCT entity_id, ep_id, make_date(year::INT, month::INT, day::INT) AS day FROM run_results),
+runs AS (SELECT DISTINCT entity_id, day FROM done),
+expected AS (
+  SELECT DISTINCT b.ep_id, b.entity_id, r.day FROM dq_bindings b JOIN runs r ON r.entity_id = b.entity_id
+  WHERE b.is_active = 'Y' AND (b.last_update_date IS NULL OR r.day >= b.last_update_date)),
+judged AS (SELECT e.*, NOT EXISTS (SELECT 1 FROM done d WHERE d.ep_id = e.ep_id AND d.entity_id = e.entity_id
+                                   AND d.day = e.day) AS missing FROM expected e)
+SELECT ep_id, entity_id, count(*) AS expected_days, count(*) FILTER (WHERE missing) AS missing_days,
+       min(day) FILTER (WHERE missing) AS first_missing, max(day) FILTER (WHERE missing) AS last_missing
+FROM judged GROUP BY ep_id, entity_id HAVING count(*) FILTER (WHERE missing) > 0
+"""

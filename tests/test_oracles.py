@@ -9,6 +9,7 @@ from qualis.jobs import feed as feed_jobs
 from qualis.jobs import history as history_jobs
 from qualis.jobs import profiles as profile_jobs
 from qualis.jobs import rules as rule_jobs
+from qualis.jobs import storage as storage_jobs
 from qualis.jobs import streams as stream_jobs
 from qualis.jobs import suite as suite_jobs
 from qualis.sources import contracts as contract_sources
@@ -28,6 +29,8 @@ PAIRS = [
     (rule_jobs.transit_after_delivery_rows, rule_jobs.TRANSIT_AFTER_DELIVERY_ROWS_SQL),
     (suite_jobs.result_ids, suite_jobs.RESULT_IDS_SQL),
     (config_jobs.for_entity, config_jobs.FOR_ENTITY_SQL),
+    (config_jobs.rule_ids, config_jobs.RULE_IDS_SQL),
+    (config_jobs.bindings, config_jobs.BINDINGS_SQL),
     (config_jobs.rules_in_use, config_jobs.RULES_IN_USE_SQL),
     (config_jobs.active_bindings, config_jobs.ACTIVE_BINDINGS_SQL),
     (config_jobs.entity_paths, config_jobs.ENTITY_PATHS_SQL),
@@ -43,6 +46,7 @@ PAIRS = [
     (history_jobs.path_inconsistencies, history_jobs.PATH_INCONSISTENCIES_SQL),
     (history_jobs.anomaly_flags, history_jobs.ANOMALY_FLAGS_SQL),
     (history_jobs.config_drift, history_jobs.CONFIG_DRIFT_SQL),
+    (history_jobs.missing_evaluations, history_jobs.MISSING_EVALUATIONS_SQL),
     (feed_jobs.landing_reconciliation, feed_jobs.LANDING_RECONCILIATION_SQL),
     (feed_jobs.orphan_shipments, feed_jobs.ORPHAN_SHIPMENTS_SQL),
     (feed_jobs.composite_key_uniqueness, feed_jobs.COMPOSITE_KEY_UNIQUENESS_SQL),
@@ -56,6 +60,7 @@ PARSERS = [
 # These encode the standard feed bindings; the odd copy binds other rules (and binding 10 has
 # no parameter there), so they are checked on the standard tables only.
 SF_ONLY = [
+    (storage_jobs.entity_file, storage_jobs.ENTITY_FILE_SQL),
     (rule_jobs.column_length_rows, rule_jobs.COLUMN_LENGTH_ROWS_SQL),
     (feed_jobs.violations_by_account, feed_jobs.VIOLATIONS_BY_ACCOUNT_SQL),
     (feed_jobs.violations_by_source_file, feed_jobs.VIOLATIONS_BY_SOURCE_FILE_SQL),
