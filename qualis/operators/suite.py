@@ -162,8 +162,14 @@ class Suite:
 
     # ------------------------------------------------------------------ measuring
     def distinct_rows(self) -> DataFrame:
-        """Each distinct row of the input with its number of copies in column ``self.n``."""
-        if self._distinct is None:
+        """Each distinct row of the input with its number of copies in column ``self.n``.
+
+        Rows that cannot repeat are kept out of the shuffle, unless a key rule's look-up shuffles all
+        rows anyway; then grouping all of them saves the extra scans.
+        """
+        if self._distinct is None and self._key_columns():
+            self._distinct = self.data.groupBy(*[col(c) for c in self.columns]).agg(F.count(F.lit(1)).alias(self.n))
+        elif self._distinct is None:
             self._hashes = repeated_hashes(self.data)
             self._distinct = counted_rows(self.data, self._hashes, self.n)
         return self._distinct
