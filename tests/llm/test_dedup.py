@@ -128,3 +128,35 @@ def test_one_line_of_each_group_stays(spark):
     found = line_dedup.repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r.doc_id: (r.n_lines, r.dropped) for r in found} == {
         1: (2, []), 2: (3, [0]), 3: (3, [1, 2]), 5: (1, [])}
+
+
+def test_similar_lines_equal_brute_force(spark):
+    # Made-up lines: copies with one changed word, short ones, repeated rows, and rows without an id or text.
+    chance = random.Random(3)
+    vocabulary = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyzéß", k=chance.randint(2, 9))) for _ in range(300)]
+    lines = [chance.choices(vocabulary, k=chance.randint(12, 40)) for _ in range(60)]
+    for line in lines[:30]:
+        changed = list(line)
+        changed[chance.randrange(len(changed))] = "changed"
+        lines.append(changed)
+    texts = [" ".join(line) for line in lines] + ["ok", "OK ", "", "日本語の文章は空白なしで書かれています"] * 2
+    chance.shuffle(texts)
+    rows = [(i, "\n".join(texts[i * 7:i * 7 + 7]), "") for i in range(14)]
+    placed = [(line.strip(" ").lower(), i, n) for i, text, _ in rows for n, line in enumerate(text.split("\n"))]
+    placed = [place for place in placed if place[0]]
+    sets = [{line[i:i + 5] for i in range(len(line) - 4)} or {line} for line, _, _ in placed]
+    group = list(range(len(placed)))
+    for b in range(len(placed)):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    expected = {placed[i][1:] for i, g in enumerate(group) if g != i}
+    odd = [*rows, rows[0], (None, "a line without an id of its document", ""), (99, None, "")]
+    found = line_dedup.repeated_lines(spark.createDataFrame(odd, SCHEMA)).collect()
+    dropped = {(r.doc_id, n) for r in found for n in r.dropped}
+    assert len(found) == 15 and dropped <= expected
+    assert len(dropped) >= 0.9 * len(expected)
+
+
+def test_no_lines_in_an_empty_table(spark):
+    assert line_dedup.repeated_lines(spark.createDataFrame([], SCHEMA)).collect() == []
