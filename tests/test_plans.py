@@ -60,6 +60,20 @@ def test_whole_rows_are_grouped_once(spark, tmp_path):
         assert len(re.findall(r"Exchange hashpartitioning\(k#\d+L, s#\d+, x#\d+", plan)) == 1
 
 
+def test_key_rules_shuffle_no_whole_rows_of_their_own(spark, tmp_path):
+    df = _frame(spark, tmp_path)
+    checks = [
+        R.resolve(R.Binding(7, 3, 1, R.PRIMARY_KEY_CHECK, "k"), df.schema, spark),
+        R.resolve(R.Binding(8, 5, 1, R.DUPLICATE_VALUES_CHECK, "s"), df.schema, spark),
+        R.resolve(R.Binding(9, 4, 1, R.DUPLICATE_RECORDS_CHECK, None), df.schema, spark)]
+    plan = Suite(df, checks).invalid_records()._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    whole = [columns for columns in shuffled if all(re.search(rf"\b{name}#", columns) for name in "ksx")]
+    # One for all rows, and one for the rows with very many copies, which are counted first.
+    assert len(whole) == 2
+
+
 values = st.lists(st.tuples(st.sampled_from([None, 1, 2, 3]), st.sampled_from([None, "a", "", " "]),
                             st.sampled_from([None, -1.0, 0.0, 5.0, float("nan")])),
                   min_size=1, max_size=30)
