@@ -3,32 +3,41 @@
 Signatures are made of the shingles at word starts, a sample that depends on the text alone.  Their
 hashes are sorted and read as a ring.  From each of ``BANDS`` fixed points the next ``ROWS`` hashes
 make one band, so a band is equal in two lines about as often as ``ROWS`` independent MinHash values
-are.  All lines of a band are compared with the band's first line only, on their full sets of
-shingles, so the work grows with the lines and not with the pairs.
+are.  The lines of a band are first compared with one of them, on their full sets of shingles, which
+connects most groups of near copies.  Where a band still holds lines that are not connected, all of its
+lines are compared with each other, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from qualis.llm.tables import Scratch, components, with_least
+from qualis.llm.near_dedup import confirmed_links
+from qualis.llm.tables import Scratch, components, in_blocks, with_least
+from qualis.llm.text import Block, mix, text_blocks
+from qualis.operators.joins import with_likely
 from qualis.session import cut_lineage
 from qualis.sources.tables import read_table
 
 SHINGLE = 5
 BANDS, ROWS = 8, 4
+LINES_PER_BLOCK = 512
+#: Bits of a shingle's hash that are kept beside the number of its text.
+HASH_BITS = np.uint64(42)
+FACTORS = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
 #: A shingle after anything but a letter of an alphabet; scripts that are written without spaces lie
 #: beyond these ranges, so there every shingle counts.
 WORD_START = r"(?s)[^a-z\u00C0-\u0DFF](?=([^ ].{0,%d}))" % (SHINGLE - 1)
 POINTS = [(i << 64) // BANDS - (1 << 63) for i in range(BANDS)]
 
 
-def shingles(line: str, size: int = SHINGLE) -> Column:
-    """Distinct hashes of all runs of ``size`` characters; a shorter line is one run."""
-    runs = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{size}}}))"), F.lit(1))
-    runs = F.when(F.length(line) < size, F.array(line)).otherwise(runs)
-    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
+def line_digest(line: str) -> Column:
+    return F.unhex(F.md5(line))
 
 
 def word_starts(line: str) -> Column:
@@ -37,14 +46,6 @@ def word_starts(line: str) -> Column:
     return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
 
 
-def overlap(one: Column, other: Column, percent: float) -> Column:
-    """Whether two sets share ``percent`` of their union; each set is computed once."""
-    def enough(sets: Column) -> Column:
-        shared = F.size(F.array_intersect(sets["one"], sets["other"]))
-        return 100 * shared >= percent * (F.size(sets["one"]) + F.size(sets["other"]) - shared)
-    return F.exists(F.array(F.struct(one.alias("one"), other.alias("other"))), enough)
-
-
 def with_bands(lines: DataFrame) -> DataFrame:
     """Add ``bands``, the signature of each ``line``."""
     points = F.array(*map(F.lit, POINTS))
@@ -56,23 +57,82 @@ def with_bands(lines: DataFrame) -> DataFrame:
         F.xxhash64(F.slice(F.array_except(after(point), points), 1, ROWS)) for point in POINTS]))).drop("ring")
 
 
+def character_runs(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``SHINGLE`` characters, a shorter text being one run, and the limits of each text's."""
+    limits = np.searchsorted(np.flatnonzero((block.data & 0xC0) != 0x80), block.limits)
+    points = np.frombuffer(block.data.tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+    sizes = np.diff(limits)
+    # Runs that would cross the end of their text are left out; short texts have one run of their own.
+    valid = np.ones(len(points), bool)
+    for back in range(1, SHINGLE):
+        valid[(limits[1:] - back)[sizes >= back]] = False
+    short = np.flatnonzero((sizes > 0) & (sizes < SHINGLE))
+    valid[limits[short]] = True
+    total = np.zeros(len(points), np.uint64)
+    for i, factor in enumerate(FACTORS):
+        total[:max(len(points) - i, 0)] += points[i:] * factor
+    for text in short:
+        total[limits[text]] = (points[limits[text]:limits[text + 1]] * FACTORS[:sizes[text]]).sum(dtype=np.uint64)
+    return mix(total[valid]), np.searchsorted(np.flatnonzero(valid), limits)
+
+
+def distinct_sorted(hashes: np.ndarray) -> np.ndarray:
+    """The distinct values in order, by sorting: these values are too alike in their bits for a hash table."""
+    ordered = np.sort(hashes)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)]]
+
+
+def character_shingles(block: Block) -> list[np.ndarray]:
+    """The sorted set of shingle hashes of each text."""
+    hashes, limits = character_runs(block)
+    return [distinct_sorted(hashes[a:b]) for a, b in zip(limits[:-1], limits[1:], strict=True)]
+
+
+def _numbered_shingles(block: Block) -> np.ndarray:
+    """The distinct shingles of all texts, each headed by the number of its text in the block."""
+    hashes, limits = character_runs(block)
+    texts = np.repeat(np.arange(block.n, dtype=np.uint64), np.diff(limits))
+    return distinct_sorted(texts << HASH_BITS | hashes >> (np.uint64(64) - HASH_BITS))
+
+
+def _similar_pairs(percent: int):
+    """Keep the rows (u, v, one, other) whose two texts are similar enough."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, "one"):
+            sets = [_numbered_shingles(block)]
+            sets += [_numbered_shingles(other) for other in text_blocks([block.rows], "other", 1 << 60)]
+            one, other, shared = [np.bincount((s >> HASH_BITS).astype(np.int64), minlength=block.n)
+                                  for s in (*sets, np.intersect1d(*sets, assume_unique=True))]
+            yield block.rows.select(["u", "v"]).filter(pa.array(100 * shared >= percent * (one + other - shared)))
+    return run
+
+
 def similar_lines(scratch: Scratch, lines: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
-    """Links (u, v) between distinct lines whose shingles overlap by ``percent`` or more."""
+    """Links (u, v) that connect the distinct lines whose shingles overlap by ``percent`` or more."""
     bands = distinct.select("id", F.explode("bands").alias("band"))
     shared = scratch.save(bands.groupBy("band").agg(
-        F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1").select("band", "least"), "shared")
-    pairs = scratch.save(bands.join(shared, "band").where("id <> least").select(
-        F.col("id").alias("u"), F.col("least").alias("v")).distinct(), "pairs")
-    wanted = pairs.select(F.col("u").alias("id")).union(pairs.select("v")).distinct().join(
-        distinct.select("id", "first.*").withColumnsRenamed({"doc": "d", "number": "n", "version": "w"}), "id")
+        F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1"), "shared")
+    members = scratch.save(with_likely(bands, F.col("band"), shared, "band", "likely").where("likely").drop("likely")
+                           .join(shared, "band"), "members")
+    wanted = scratch.save(members.select("id").distinct().join(distinct.select("id", "digest"), "id"), "wanted")
     texts = scratch.save(
-        lines.join(wanted, F.col("doc").eqNullSafe(F.col("d")) & (F.col("version") == F.col("w"))
-                   & (F.col("number") == F.col("n"))).select("id", "line").dropDuplicates(["id"]), "texts")
+        with_likely(lines.select(line_digest("line").alias("digest"), "line"), F.col("digest"), wanted, "digest", "likely")
+        .where("likely").join(wanted, "digest").groupBy("id").agg(F.any_value("line").alias("line")), "texts")
+    pairs = members.where("id <> least").select(F.col("id").alias("u"), F.col("least").alias("v")).distinct()
     both = (pairs.join(texts.select(F.col("id").alias("u"), F.col("line").alias("one")), "u")
             .join(texts.select(F.col("id").alias("v"), F.col("line").alias("other")), "v"))
-    # The samples rule out most chance pairs before full sets are built.
-    return both.where(overlap(word_starts("one"), word_starts("other"), percent / 2)
-                      & overlap(shingles("one"), shingles("other"), percent)).select("u", "v")
+    links = scratch.save(both.select("u", "v", "one", "other").mapInArrow(
+        _similar_pairs(percent), "u long, v long"), "first-links")
+    # A band whose lines are connected by now has no more to tell; in the others any two lines may be similar.
+    grouped = scratch.save(members.where("n > 2").select("band", "id").join(
+        components(scratch, links, "first").withColumnRenamed("node", "id"), "id", "left").select(
+        "band", "id", F.coalesce("component", "id").alias("component")), "grouped")
+    apart = scratch.save(grouped.groupBy("band").agg(
+        F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("band"), "apart")
+    blocks = in_blocks(scratch, grouped.join(apart, "band").select("band", "id"), "band", "id", LINES_PER_BLOCK)
+    others = (blocks.select("block", "id").join(texts.withColumnRenamed("line", "text"), "id").repartition("block")
+              .sortWithinPartitions("block").mapInArrow(confirmed_links(character_shingles, percent), "u long, v long"))
+    return links.union(others)
 
 
 def repeated_lines(documents: DataFrame, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -91,7 +151,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80, id: str = "doc_id",
     lines = source.select("doc", "version", F.posexplode("lines").alias("number", "line")).select(
         "doc", "version", "number", F.lower(F.trim("line")).alias("line")).where("line <> ''")
     place = F.struct("doc", "number", "version")
-    digest = F.unhex(F.md5("line")).alias("digest")
+    digest = line_digest("line").alias("digest")
     with Scratch(documents.sparkSession, "line-dedup") as scratch:
         described = with_bands(lines.select(digest, place.alias("place"), "line"))
         distinct = scratch.save(described.groupBy("digest").agg(

@@ -172,7 +172,7 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _confirmed_links(sets_of: Sets, percent: int):
+def confirmed_links(sets_of: Sets, percent: int):
     """Within each block of texts, link those whose full sets are similar enough."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
@@ -213,7 +213,7 @@ def similar_sets(scratch: Scratch, source: DataFrame, sets_of: Sets, percent: in
     near = (in_blocks(scratch, groups, "component", "node", TEXTS_PER_BLOCK)
             .select("block", F.col("node").alias("id")).join(source, "id"))
     confirmed = near.repartition("block").sortWithinPartitions("block").mapInArrow(
-        _confirmed_links(sets_of, percent), "u long, v long")
+        confirmed_links(sets_of, percent), "u long, v long")
     linked = components(scratch, confirmed, "confirmed")
     owner = scratch.save(
         sets.join(linked, sets.id == linked.node, "left").where("copies > 1 or component is not null")

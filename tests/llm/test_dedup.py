@@ -4,11 +4,13 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from qualis.llm import exact_dedup, line_dedup, near_dedup, substring_dedup
 from qualis.llm.tables import Scratch, components
-from qualis.llm.text import range_hashes
+from qualis.llm.text import range_hashes, text_blocks
 from tests.compare import assert_same
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "ru") for b in ("ta", "so", "vi", "pe", "du")]
@@ -158,5 +160,22 @@ def test_similar_lines_equal_brute_force(spark):
     assert len(dropped) >= 0.9 * len(expected)
 
 
+@pytest.mark.parametrize("texts", [["ab"], ["ab", "", "a sentence, a sentence", "日本", "héllo wörld", "abcde", "x"]])
+def test_character_shingles_of_short_and_other_texts(texts):
+    block, = text_blocks([pa.record_batch({"text": texts})])
+    expected = [len({t[i:i + 5] for i in range(max(1, len(t) - 4))} - {""}) for t in texts]
+    assert [len(s) for s in line_dedup.character_shingles(block)] == expected
+
+
+def test_all_lines_of_a_band_are_compared(spark, monkeypatch):
+    # Made-up lines: three pairs of near copies, all in one band, so two pairs are unlike the band's first line.
+    monkeypatch.setattr(line_dedup, "with_bands", lambda lines: lines.withColumn("bands", F.array(F.lit(7).cast("long"))))
+    chance = random.Random(2)
+    lines = [" ".join(chance.choices(WORDS, k=9) + chance.choices("abcdefghijklmnop", k=9)) for _ in range(3)]
+    rows = [(i, line, "") for i, line in enumerate(lines + [line + " é" for line in lines])]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.dropped for r in found} == {0: [], 1: [], 2: [], 3: [0], 4: [0], 5: [0]}
+
+
 def test_no_lines_in_an_empty_table(spark):
     assert line_dedup.repeated_lines(spark.createDataFrame([], SCHEMA)).collect() == []

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from qualis.operators.joins import frequent_keys, salted_join
+from qualis.operators.joins import frequent_keys, salted_join, with_likely
 
 
 def _rows(spark, n=24_000):
@@ -43,3 +43,12 @@ def test_frequent_keys_are_few(spark):
     found = frequent_keys(_rows(spark, 60_000), "k")
     assert [(r[0], r[1]) for r in found.collect()] == [(7, 5_001)]
     assert frequent_keys(_rows(spark, 0), "k").count() == 0
+
+
+def test_no_key_of_a_lookup_is_missed_and_few_others_pass(spark):
+    lookup = spark.range(0, 20_000, 2).withColumnRenamed("id", "found")
+    rows = with_likely(spark.range(20_000), F.col("id"), lookup, "found", "likely").where("likely")
+    ids = {r.id for r in rows.collect()}
+    assert ids >= set(range(0, 20_000, 2)) and len(ids) < 12_500
+    none = with_likely(spark.range(5), F.col("id"), lookup.where("found < 0"), "found", "likely")
+    assert none.where("likely").isEmpty() and none.count() == 5
