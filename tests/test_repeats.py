@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from qualis.functions import rules as R
 from qualis.operators import repeats
+from qualis.operators.suite import Suite
 
 
 def _rows(spark):
@@ -14,6 +16,17 @@ def _rows(spark):
     return spark.createDataFrame(rows, "a long, b long, x double").repartition(3)
 
 
+def _shuffled_rows(found):
+    """Rows that the shuffles of ``found``, which has been collected, have written."""
+    written, left = 0, [found._jdf.queryExecution().executedPlan().executedPlan().plan()]
+    while left:
+        step = left.pop()
+        if step.nodeName() == "ShuffleQueryStage":
+            written += step.shuffle().metrics().apply("shuffleRecordsWritten").value()
+        left += [step.children().apply(i) for i in range(step.children().size())]
+    return written
+
+
 @pytest.mark.parametrize("most", [1 << 22, 1])
 def test_copies_equal_a_plain_grouping(spark, monkeypatch, most):
     monkeypatch.setattr(repeats, "MOST_HASHES", most)
@@ -41,10 +54,20 @@ def test_unique_rows_are_not_shuffled(spark, tmp_path):
     found = repeats.counted_rows(rows, repeats.repeated_hashes(rows), "n")
     assert found.count() == 999
     found.collect()
-    written, left = 0, [found._jdf.queryExecution().executedPlan().executedPlan().plan()]
-    while left:
-        step = left.pop()
-        if step.nodeName() == "ShuffleQueryStage":
-            written += step.shuffle().metrics().apply("shuffleRecordsWritten").value()
-        left += [step.children().apply(i) for i in range(step.children().size())]
-    assert 1 <= written <= 2
+    assert 1 <= _shuffled_rows(found) <= 2
+
+
+def test_rows_with_keys_of_their_own_are_not_shuffled(spark, tmp_path):
+    path = str(tmp_path / "t.parquet")
+    spark.range(1000).selectExpr("id % 999 a", "if(id = 5, 6, id % 999) b", "'x' c").write.parquet(path)
+    rows = spark.read.parquet(path)
+    suite = Suite(rows, [R.resolve(b, rows.schema, spark) for b in (
+        R.Binding(1, 3, 1, R.PRIMARY_KEY_CHECK, "a"), R.Binding(2, 5, 1, R.DUPLICATE_VALUES_CHECK, "b"),
+        R.Binding(3, 4, 1, R.DUPLICATE_RECORDS_CHECK, None))])
+    found = suite.distinct_rows()
+    assert sorted((r.a, r.b, r[suite.n]) for r in found.where("__o0 or __o1").collect()) == [
+        (0, 0, 2), (5, 6, 1), (6, 6, 1)]
+    assert found.count() == 999
+    found.collect()
+    assert 1 <= _shuffled_rows(found) <= 100
+    suite.release()
