@@ -1,6 +1,7 @@
 """Exact, near, line and substring duplicates against brute force on small made-up texts."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -90,6 +91,19 @@ def test_repeated_strings_match_counts():
         assert [x.tolist() for x in substring_dedup.repeated_strings(parts, copies, size)] == expected
 
 
+def test_few_strings_are_held_while_suffixes_are_sorted(monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SORT_STRINGS", 1000)
+    pick = random.Random(3)
+    for raw in (bytes(pick.choices(b"ab ", k=40_000)), b"ab" * 20_000):
+        tracemalloc.start()
+        found = substring_dedup.sorted_suffixes(raw, np.ones(len(raw), bool), 2000)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        strings = [raw[i:i + 2000] for i in found]
+        assert sorted(found) == list(range(len(raw))) and strings == sorted(strings)
+        assert peak < 10 << 20
+
+
 def test_removal_of_repeated_strings(spark):
     rows, size = _texts() + [(1, "é" * 150, ""), (2, "xyz" * 90, "")], 80
     data = [(i, (t or "").encode()) for i, t, _ in rows]
