@@ -71,3 +71,11 @@ def test_rows_with_keys_of_their_own_are_not_shuffled(spark, tmp_path):
     found.collect()
     assert 1 <= _shuffled_rows(found) <= 100
     suite.release()
+
+
+def test_a_rule_is_evaluated_once_for_its_labels(spark):
+    rows = spark.createDataFrame([("a",), ("bb",), (None,)], "code string").repartition(2)
+    suite = Suite(rows, [R.resolve(R.Binding(1, 10, 1, R.COLUMN_LENGTH_CHECK, "code", "2"), rows.schema, spark)])
+    flagged = suite.flagged_input()
+    assert flagged._jdf.queryExecution().optimizedPlan().toString().count("length(") == 1
+    assert {r.code: len(r.failed_rules_info) for r in flagged.collect() if r.code} == {"a": 1, "bb": 0}
